@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 
 from entitymerge.functions.resolve import first_non_empty, is_empty, pick
 from entitymerge.functions.similarity import similarity
-from entitymerge.operators.linkage import LINK_CANDIDATES_SQL, link_candidates_for_distinct
+from entitymerge.operators.linkage import (
+    LINK_CANDIDATES_SQL,
+    LINK_CANDIDATES_WITH_PRESENCE_SQL,
+    STRICT_LINK_SQL,
+    link_candidates_for_distinct,
+)
 
 GOLDEN_COLUMNS = ("domain", "region_name", "country_name", "city", "address", "phone", "company_name", "category")
 
@@ -229,3 +234,69 @@ SELECT DISTINCT domain,
        WHEN fb_categories IS NOT NULL AND fb_categories <> '' THEN fb_categories ELSE wb_category END AS category
 FROM c
 """
+
+_MERGED_ROW_SQL = """
+  domain,
+  CASE WHEN fb_region_name IS NOT NULL AND fb_region_name <> '' THEN fb_region_name
+       WHEN gg_region_name IS NOT NULL AND gg_region_name <> '' THEN gg_region_name ELSE '' END AS region_name,
+  COALESCE(gg_country_name, fb_country_name, wb_main_country) AS country_name,
+  COALESCE(gg_city, fb_city, wb_city) AS city,
+  CASE WHEN gg_address IS NOT NULL AND gg_address <> '' THEN gg_address
+       WHEN fb_address IS NOT NULL AND fb_address <> '' THEN fb_address ELSE '' END AS address,
+  CASE WHEN gg_phone IS NOT NULL AND gg_phone <> '' THEN gg_phone
+       WHEN fb_phone IS NOT NULL AND fb_phone <> '' THEN fb_phone ELSE wb_phone END AS phone,
+  COALESCE(gg_name, fb_name, wb_name) AS company_name,
+  CASE WHEN gg_category IS NOT NULL AND gg_category <> '' THEN gg_category
+       WHEN fb_categories IS NOT NULL AND fb_categories <> '' THEN fb_categories ELSE wb_category END AS category
+"""
+
+# The pick rule reproduces the first-non-empty rules row by row.
+RESOLVE_CONFLICTS_SQL = "WITH c AS (" + LINK_CANDIDATES_SQL + ") SELECT " + _MERGED_ROW_SQL + " FROM c"
+
+CATEGORY_LIST_SQL = (
+    "WITH c AS (" + LINK_CANDIDATES_SQL + ") SELECT domain, country_name, city, "
+    "COALESCE(gg_name, fb_name, wb_name) AS company_name, concat_ws('/', gg_category, fb_categories, wb_category) AS category_list FROM c"
+)
+
+MATCH_CLASS_COUNTS_SQL = (
+    "WITH c AS (" + LINK_CANDIDATES_WITH_PRESENCE_SQL + ") SELECT "
+    "(CASE WHEN g_present THEN 'G' ELSE '' END) || (CASE WHEN f_present THEN 'F' ELSE '' END) || "
+    "(CASE WHEN w_present THEN 'W' ELSE '' END) AS match_class, count(*) AS candidates FROM c GROUP BY 1"
+)
+
+STRICT_GOLDEN_RECORDS_SQL = "WITH s AS (" + STRICT_LINK_SQL + """)
+SELECT COALESCE(domain, f_domain, w_root_domain) AS domain,
+  CASE WHEN f_region_name IS NOT NULL AND f_region_name <> '' THEN f_region_name
+       WHEN region_name IS NOT NULL AND region_name <> '' THEN region_name ELSE '' END AS region_name,
+  COALESCE(country_name, f_country_name, w_main_country) AS country_name,
+  COALESCE(city, f_city, w_main_city) AS city,
+  CASE WHEN address IS NOT NULL AND address <> '' THEN address
+       WHEN f_address IS NOT NULL AND f_address <> '' THEN f_address ELSE '' END AS address,
+  CASE WHEN phone IS NOT NULL AND phone <> '' THEN phone
+       WHEN f_phone IS NOT NULL AND f_phone <> '' THEN f_phone ELSE w_phone END AS phone,
+  COALESCE(name, f_name, w_legal_name) AS company_name
+FROM s
+"""
+
+_FILLED = "(CASE WHEN {c} IS NOT NULL AND {c} <> '' THEN 1 ELSE 0 END)"
+
+
+def _fullness_sql(cols):
+    return " + ".join(_FILLED.format(c=c) for c in cols)
+
+
+COMPLETENESS_MERGE_SQL = (
+    "WITH c AS (" + LINK_CANDIDATES_WITH_PRESENCE_SQL + "), f AS (SELECT *, "
+    "CASE WHEN g_present THEN " + _fullness_sql(["gg_name", "gg_address", "gg_phone", "gg_category", "gg_region_name", "gg_city"]) + " ELSE -1 END AS gf, "
+    "CASE WHEN f_present THEN " + _fullness_sql(["fb_name", "fb_address", "fb_phone", "fb_categories", "fb_region_name", "fb_city"]) + " ELSE -1 END AS ff, "
+    "CASE WHEN w_present THEN " + _fullness_sql(["wb_name", "wb_phone", "wb_category", "wb_main_region", "wb_city"]) + " ELSE -1 END AS wf FROM c), "
+    "s AS (SELECT *, CASE WHEN gf >= ff AND gf >= wf THEN 'GG' WHEN ff >= wf THEN 'FB' ELSE 'WB' END AS chosen_source FROM f) "
+    "SELECT domain, country_name, chosen_source, "
+    "CASE chosen_source WHEN 'GG' THEN gg_name WHEN 'FB' THEN fb_name ELSE wb_name END AS company_name, "
+    "CASE chosen_source WHEN 'GG' THEN gg_address WHEN 'FB' THEN fb_address ELSE NULL END AS address, "
+    "CASE chosen_source WHEN 'GG' THEN gg_phone WHEN 'FB' THEN fb_phone ELSE wb_phone END AS phone, "
+    "CASE chosen_source WHEN 'GG' THEN gg_category WHEN 'FB' THEN fb_categories ELSE wb_category END AS category, "
+    "CASE chosen_source WHEN 'GG' THEN gg_region_name WHEN 'FB' THEN fb_region_name ELSE wb_main_region END AS region_name, "
+    "CASE chosen_source WHEN 'GG' THEN gg_city WHEN 'FB' THEN fb_city ELSE wb_city END AS city, "
+    "CAST(greatest(gf, ff, wf) AS INTEGER) AS fullness FROM s"
+)

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entitymerge.operators import linkage, merge
-from entitymerge.sources.schemas import read_sources
+from entitymerge.operators import dimensions, enrich, linkage, merge, profiling, quality
+from entitymerge.sources.schemas import read_source, read_sources, read_table, LISTING, SOCIAL, WEBSITE
 
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +26,203 @@ def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain cross-reference driven by the listing source."""
     return linkage.domains(*read_sources(spark, data_dir))
+
+
+def companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every named company row of every source."""
+    return dimensions.companies(*read_sources(spark, data_dir))
+
+
+def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company rows lower-cased for case-blind comparison."""
+    return dimensions.normalize_companies(companies(spark, data_dir))
+
+
+def regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct region code and name pairs."""
+    g, f, _ = read_sources(spark, data_dir)
+    return dimensions.regions(g, f)
+
+
+def countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct country code, name and city triples."""
+    return dimensions.countries(*read_sources(spark, data_dir))
+
+
+def address_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources reported each distinct company address record."""
+    return dimensions.address_provenance(*read_sources(spark, data_dir))
+
+
+def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row overlap report of the sources' company tuples."""
+    return quality.source_overlap(*read_sources(spark, data_dir))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company tuples one source has and another lacks."""
+    return quality.source_differences(*read_sources(spark, data_dir))
+
+
+def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input companies missing from the merge, and the reverse."""
+    srcs = read_sources(spark, data_dir)
+    return quality.reconciliation(dimensions.companies(*srcs), merge.golden_records(*srcs))
+
+
+def name_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company rows whose name does not come back among the merged records."""
+    srcs = read_sources(spark, data_dir)
+    merged_rows = merge.merge_candidates(linkage.link_candidates(*srcs))
+    return quality.name_recheck(dimensions.companies(*srcs), merged_rows)
+
+
+def field_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates with seven agreement scores."""
+    return merge.field_scores(link_candidates(spark, data_dir))
+
+
+def resolve_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score-banded conflict picking on every scored candidate."""
+    return merge.resolve_conflicts(field_scores(spark, data_dir))
+
+
+def category_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All category labels of a candidate, slash-separated."""
+    return merge.category_list(link_candidates(spark, data_dir))
+
+
+def match_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates per combination of taking-part sources."""
+    return merge.match_class_counts(linkage.link_candidates(*read_sources(spark, data_dir), with_presence=True))
+
+
+def conflict_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often listing disagrees with another source, per compared field."""
+    return merge.conflict_rates(field_scores(spark, data_dir))
+
+
+def conflict_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked fields with clearly different values, for review."""
+    return merge.conflict_review(field_scores(spark, data_dir))
+
+
+def strict_link_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-strict linkage with agreement scores."""
+    return merge.strict_scores(linkage.strict_link(*read_sources(spark, data_dir)))
+
+
+def strict_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged rows of the region-strict linkage."""
+    return merge.strict_golden_records(linkage.strict_link(*read_sources(spark, data_dir)))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, empty, blank and padded values per source column."""
+    return profiling.null_profile(*read_sources(spark, data_dir))
+
+
+def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows delivered more than once per source."""
+    return profiling.duplicate_rows(*read_sources(spark, data_dir))
+
+
+def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, domains and phones per source and country."""
+    return profiling.source_coverage(*read_sources(spark, data_dir))
+
+
+def golden_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged records by number of filled contact fields."""
+    return profiling.golden_completeness(golden_records(spark, data_dir))
+
+
+def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heaviest domains per source."""
+    return profiling.top_domains(*read_sources(spark, data_dir))
+
+
+def multi_location_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing domains at several locations."""
+    return profiling.multi_location_domains(read_source(spark, data_dir, LISTING))
+
+
+def domain_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw domain spellings and their normalised forms."""
+    return profiling.domain_normalize(*read_sources(spark, data_dir))
+
+
+def phone_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw phone spellings and their digits."""
+    return profiling.phone_normalize(*read_sources(spark, data_dir))
+
+
+def shared_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phones used under several domains."""
+    return profiling.shared_phones(*read_sources(spark, data_dir))
+
+
+def country_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country codes spelled with several country names."""
+    return profiling.country_name_variants(read_source(spark, data_dir, LISTING), read_source(spark, data_dir, SOCIAL))
+
+
+def domain_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains placed in several countries."""
+    return profiling.domain_country_conflicts(*read_sources(spark, data_dir))
+
+
+def candidate_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link keys that multiply into many candidates."""
+    return profiling.candidate_fanout(*read_sources(spark, data_dir))
+
+
+def fill_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Website rows with an inferred country code."""
+    return enrich.fill_country_codes(*read_sources(spark, data_dir))
+
+
+def fill_region_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Website rows with an inferred region code."""
+    return enrich.fill_region_codes(*read_sources(spark, data_dir))
+
+
+def frequent_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most reported address per company location."""
+    return enrich.frequent_address(read_source(spark, data_dir, LISTING), read_source(spark, data_dir, SOCIAL))
+
+
+def alias_canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged records with canonical category and country."""
+    return enrich.alias_canonicalize(golden_records(spark, data_dir), read_table(spark, data_dir, "alias_map"))
+
+
+def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged records per canonical country and category."""
+    return enrich.category_rollup(alias_canonicalize(spark, data_dir))
+
+
+def phone_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing and social rows sharing a phone across different domains."""
+    return enrich.phone_links(read_source(spark, data_dir, LISTING), read_source(spark, data_dir, SOCIAL))
+
+
+def category_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing category co-occurrence with other sources' labels."""
+    return enrich.category_crosswalk(link_candidates(spark, data_dir))
+
+
+def cross_source_name_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How linked sources agree on company names."""
+    return enrich.cross_source_name_agreement(link_candidates(spark, data_dir))
+
+
+def completeness_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates merged from their most complete source record."""
+    return enrich.completeness_merge(linkage.link_candidates(*read_sources(spark, data_dir), with_presence=True))
+
+
+def all_values_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All distinct values per field for each linked location."""
+    return enrich.all_values_merge(link_candidates(spark, data_dir))
+
