@@ -42,7 +42,9 @@ def prefixed(df: DataFrame, spec: SourceSpec, columns: list[str] | None = None,
     cols = columns if columns is not None else list(spec.columns)
     out = df.select(*[F.col(c).alias(p + c) for c in cols])
     if dedup:
-        out = out.distinct()
+        # Keep one row per distinct projection with its number of copies, so
+        # consumers can still weigh rows by how often they occurred.
+        out = out.groupBy(*out.columns).agg(F.count(F.lit(1)).alias(p + "copies"))
     return out.withColumn(p + "present", F.lit(True))
 
 
@@ -151,11 +153,13 @@ GOLDEN_INPUT_COLUMNS = {
 }
 
 
-def link_candidates_for_distinct(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:
-    """Candidates restricted to the merge columns, inputs deduplicated first.
+def weighted_candidates(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:
+    """Candidates over the merge columns, each with the number of rows it stands for.
 
-    Only for consumers whose result is a distinct set: repeated input rows
-    then add nothing but would multiply the join output.
+    Repeated input rows are collapsed before the joins and carried as copy
+    counts; a joined row stands for the product of its inputs' counts
+    (``weight``).  The join therefore never multiplies copies, however many
+    there are, while counts stay exact.
     """
     wide = link_wide(listing, social, website, columns=GOLDEN_INPUT_COLUMNS, dedup=True)
     cols = set(wide.columns)
@@ -163,7 +167,10 @@ def link_candidates_for_distinct(listing: DataFrame, social: DataFrame, website:
         for c in spec.columns:
             if p + c not in cols:
                 wide = wide.withColumn(p + c, F.lit(None).cast("string"))
-    return wide.select(*candidate_projection())
+    weight = (
+        F.coalesce(F.col("g_copies"), F.lit(1)) * F.coalesce(F.col("f_copies"), F.lit(1)) * F.coalesce(F.col("w_copies"), F.lit(1))
+    )
+    return wide.select(*candidate_projection(), weight.alias("weight"))
 
 
 def domains(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:

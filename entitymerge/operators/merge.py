@@ -26,7 +26,7 @@ from entitymerge.operators.linkage import (
     LINK_CANDIDATES_SQL,
     LINK_CANDIDATES_WITH_PRESENCE_SQL,
     STRICT_LINK_SQL,
-    link_candidates_for_distinct,
+    weighted_candidates,
 )
 
 GOLDEN_COLUMNS = ("domain", "region_name", "country_name", "city", "address", "phone", "company_name", "category")
@@ -62,9 +62,16 @@ def merge_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.select(*golden_projection())
 
 
+def merged_counts(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:
+    """Distinct merged records with ``n``, the number of candidate rows behind each."""
+    weighted = weighted_candidates(listing, social, website)
+    return weighted.select(*golden_projection(), "weight").groupBy(*GOLDEN_COLUMNS).agg(
+        F.sum("weight").cast("bigint").alias("n"))
+
+
 def golden_records(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:
     """The distinct merged company records."""
-    return merge_candidates(link_candidates_for_distinct(listing, social, website)).distinct()
+    return merged_counts(listing, social, website).select(*GOLDEN_COLUMNS)
 
 
 def field_scores(candidates: DataFrame) -> DataFrame:

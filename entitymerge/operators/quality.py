@@ -70,7 +70,7 @@ def reconciliation(companies_df: DataFrame, golden_df: DataFrame) -> DataFrame:
     )
 
 
-def name_recheck(companies_df: DataFrame, merged_rows: DataFrame) -> DataFrame:
+def name_recheck(companies_df: DataFrame, merged_rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Company rows whose name does not come back, by score, in the merge.
 
     ``merged_rows`` are the merged records before deduplication.  Each company
@@ -80,11 +80,14 @@ def name_recheck(companies_df: DataFrame, merged_rows: DataFrame) -> DataFrame:
     unless the name has no letter or digit (then 0); an unmatched row scores
     0.  The merged side is first reduced to one count per join key, which
     keeps the join free of fan-out however often a record repeats.
+    ``weight`` names a column giving how many merged rows each input row
+    stands for (see :func:`~entitymerge.operators.merge.merged_counts`).
     """
+    w = F.col(weight) if weight else F.lit(1)
     matches = (
         merged_rows.where(F.col("domain").isNotNull() & F.col("company_name").isNotNull() & F.col("city").isNotNull())
         .groupBy("domain", "company_name", "city")
-        .agg(F.count(F.lit(1)).alias("k"))
+        .agg(F.sum(w).alias("k"))
         .withColumnRenamed("domain", "m_domain")
         .withColumnRenamed("city", "m_city")
     )

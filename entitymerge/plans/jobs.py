@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from entitymerge.operators import dimensions, enrich, linkage, merge, profiling, quality
-from entitymerge.sources.schemas import read_source, read_sources, read_table, LISTING, SOCIAL, WEBSITE
+from entitymerge.sources.schemas import LISTING, SOCIAL, WEBSITE, bind_schema, read_source, read_sources, read_table
 
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +73,7 @@ def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company rows whose name does not come back among the merged records."""
     srcs = read_sources(spark, data_dir)
-    merged_rows = merge.merge_candidates(linkage.link_candidates(*srcs))
-    return quality.name_recheck(dimensions.companies(*srcs), merged_rows)
+    return quality.name_recheck(dimensions.companies(*srcs), merge.merged_counts(*srcs), weight="n")
 
 
 def field_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,3 +225,18 @@ def all_values_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """All distinct values per field for each linked location."""
     return enrich.all_values_merge(link_candidates(spark, data_dir))
 
+
+
+def extract_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing source bound to its declared 15-column schema."""
+    return bind_schema(read_table(spark, data_dir, "listing"), LISTING)
+
+
+def extract_social(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The social source bound to its declared 16-column schema."""
+    return bind_schema(read_table(spark, data_dir, "social"), SOCIAL)
+
+
+def extract_website(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The website source bound to its declared 11-column schema."""
+    return bind_schema(read_table(spark, data_dir, "website"), WEBSITE)

@@ -29,6 +29,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, Decimal):
         return round(float(v), 9)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
