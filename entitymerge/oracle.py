@@ -8,7 +8,8 @@ gathers them so tests and tools can iterate over them.
 
 from __future__ import annotations
 
-from entitymerge.operators import dimensions, enrich, linkage, merge, profiling, quality
+from entitymerge.operators import changes, dimensions, enrich, linkage, merge, profiling, quality
+from entitymerge.streaming import changes as stream_changes
 
 _GOLDEN = merge.GOLDEN_RECORDS_SQL
 _CANDIDATES = linkage.LINK_CANDIDATES_SQL
@@ -51,4 +52,12 @@ REFERENCE_SQL: dict[str, str] = {
     "category_rollup": enrich.category_rollup_sql(_GOLDEN),
     "category_crosswalk": enrich.category_crosswalk_sql(_CANDIDATES),
     "all_values_merge": enrich.all_values_merge_sql(_CANDIDATES),
+    "upsert_source_records": changes.upsert_source_records_sql(),
+    "incremental_golden_records": changes.incremental_golden_sql(_GOLDEN),
+    "golden_diff": changes.golden_diff_sql(_GOLDEN),
+    "stream_dedup_changes": stream_changes.STREAM_DEDUP_CHANGES_SQL,
+    "stream_late_changes": stream_changes.STREAM_LATE_CHANGES_SQL,
+    "stream_change_counts": stream_changes.STREAM_CHANGE_COUNTS_SQL,
+    "stream_latest_records": stream_changes.STREAM_LATEST_RECORDS_SQL,
+    "stream_golden_upsert": stream_changes.STREAM_GOLDEN_UPSERT_SQL,
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entitymerge.operators import dimensions, enrich, linkage, merge, profiling, quality
+from entitymerge.operators import changes, dimensions, enrich, linkage, merge, profiling, quality
 from entitymerge.sources.schemas import LISTING, SOCIAL, WEBSITE, bind_schema, read_source, read_sources, read_table
 
 
@@ -240,3 +240,19 @@ def extract_social(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_website(spark: SparkSession, data_dir: str) -> DataFrame:
     """The website source bound to its declared 11-column schema."""
     return bind_schema(read_table(spark, data_dir, "website"), WEBSITE)
+
+
+def upsert_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current common-shape source records after applying the change feed."""
+    base = changes.base_records(*read_sources(spark, data_dir))
+    return changes.apply_changes(base, read_table(spark, data_dir, "record_changes"))
+
+
+def incremental_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged records recomputed over the changed sources."""
+    return merge.golden_records(*changes.split_by_source(upsert_source_records(spark, data_dir)))
+
+
+def golden_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged records the change feed adds or removes."""
+    return changes.golden_diff(golden_records(spark, data_dir), incremental_golden_records(spark, data_dir))

@@ -1,0 +1,60 @@
+"""A keyed target table maintained by micro-batches, merged on read.
+
+Each micro-batch writes its changed rows (with a delete flag) into its own
+``batch=<id>`` folder, replacing that folder if the batch is replayed after
+a failure, so a replay can never double a row.  The current table is, per
+key, the row of the highest batch that touched the key, unless that row is
+a delete.  The read is one grouped ``max_by`` (map-side combined), so a key
+updated in many batches costs no more than one row per task.
+
+This is the upsert/delete merge a table format such as Delta Lake performs;
+here it only needs Parquet.  Long-running tables should be compacted by
+rewriting :meth:`KeyedTable.current` into a fresh table now and then.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DELETED = "_deleted"
+BATCH = "batch"
+
+
+class KeyedTable:
+    """Upsert/delete target keyed by ``key`` (NULLs compare equal)."""
+
+    def __init__(self, path: str, key: list[str], schema: T.StructType):
+        self.path = path
+        self.key = list(key)
+        self.schema = schema
+
+    def write_batch(self, rows: DataFrame, batch_id: int, deleted: F.Column | None = None) -> None:
+        """Write one batch's changed rows; ``deleted`` marks keys to delete."""
+        flag = deleted if deleted is not None else F.lit(False)
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], flag.alias(DELETED))
+        out.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
+
+    def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows one batch wrote, delete markers included."""
+        full = T.StructType(list(self.schema.fields) + [T.StructField(DELETED, T.BooleanType(), True)])
+        return spark.read.schema(full).parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The table as of the last written batch."""
+        full = T.StructType(list(self.schema.fields) + [T.StructField(DELETED, T.BooleanType(), True),
+                                                         T.StructField(BATCH, T.LongType(), True)])
+        try:
+            rows = spark.read.schema(full).parquet(self.path)
+        except AnalysisException:
+            # No batch has been written yet.
+            return spark.createDataFrame([], self.schema)
+        values = [f.name for f in self.schema.fields if f.name not in self.key] + [DELETED]
+        latest = rows.groupBy(*self.key).agg(
+            F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("__v"))
+        return latest.where(~F.col("__v").getField(DELETED)).select(
+            *[F.col(k) if k in self.key else F.col("__v").getField(k).alias(k) for k in self.schema.fieldNames()])
