@@ -7,9 +7,13 @@ others) and returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from entitymerge.operators import changes, dimensions, enrich, linkage, merge, profiling, quality
+from entitymerge.operators import changes, dimensions, duplicates, enrich, graph, linkage, matching, merge, profiling, quality, sketches
+from entitymerge.session import new_work_dir
 from entitymerge.sources.schemas import LISTING, SOCIAL, WEBSITE, bind_schema, read_source, read_sources, read_table
 
 
@@ -256,3 +260,54 @@ def incremental_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def golden_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged records the change feed adds or removes."""
     return changes.golden_diff(golden_records(spark, data_dir), incremental_golden_records(spark, data_dir))
+
+
+def similarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field similarity of every labelled record pair."""
+    return matching.similarity_scores(read_table(spark, data_dir, "pair_labels"))
+
+
+HOLDOUT_MODULUS = 5
+
+
+def learned_match_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train the matcher on pairs with pair_id % 5 != 0, predict the rest, save the model."""
+    pairs = read_table(spark, data_dir, "pair_labels")
+    holdout = (F.col("pair_id") % HOLDOUT_MODULUS) == 0
+    model = matching.train_matcher(pairs.where(~holdout))
+    model.write().overwrite().save(model_dir or os.path.join(new_work_dir(spark, "matcher"), "model"))
+    scored = matching.predict_same(model, pairs.where(holdout))
+    return scored.select("pair_id", "is_same", "p_same")
+
+
+def learned_match_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score listing-social linked candidates with a matcher trained on all labelled pairs."""
+    model = matching.train_matcher(read_table(spark, data_dir, "pair_labels"))
+    wide = linkage.link_wide(*read_sources(spark, data_dir))
+    scored = matching.predict_same(model, matching.candidates_as_pairs(wide))
+    return scored.select("domain", "country_name", "city", "gg_name", "fb_name", "p_same")
+
+
+def entity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains grouped into entities connected through shared phones."""
+    return graph.entity_components(*read_sources(spark, data_dir))
+
+
+def approx_distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct domains per country."""
+    return sketches.approx_distinct_domains(*read_sources(spark, data_dir))
+
+
+def approx_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy listing domains with estimated row counts."""
+    return sketches.approx_top_domains(read_source(spark, data_dir, LISTING))
+
+
+def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated arrival-lag quantiles per source."""
+    return sketches.arrival_lag_quantiles(read_table(spark, data_dir, "record_changes"))
+
+
+def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely duplicate companies in one city under different domains."""
+    return duplicates.similar_name_pairs(golden_records(spark, data_dir))
