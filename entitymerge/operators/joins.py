@@ -16,6 +16,13 @@ it must preserve.  :func:`skew_join` therefore salts hot keys itself:
   that key, so the row is matched in some other bucket.
 
 Rows are neither dropped nor capped: the result equals the plain join.
+
+Salting pays off only when a side is large enough for one key to overload
+a task.  When both sides' input files together are smaller than Spark's
+skewed-partition threshold (``spark.sql.adaptive.skewJoin.
+skewedPartitionThresholdInBytes``), no key can, and the plain join runs
+instead.  The input size comes from the optimised plan's statistics; if it
+cannot be read, the join is salted.
 """
 
 from __future__ import annotations
@@ -37,17 +44,70 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
     return int(value) if value else default
 
 
-def _hot_keys(df: DataFrame, keys: list[str], hot_rows: int, max_hot_keys: int, prefix: str) -> DataFrame:
-    not_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    counts = df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{prefix}cnt"))
+def _hot_keys(
+    left: DataFrame, left_on: list[str], right: DataFrame, right_on: list[str], hot_rows: int, max_hot_keys: int,
+    max_buckets: int, bucket_rows: int,
+) -> DataFrame:
+    """Bounded table of hot keys: (``__hk*``, ``__split_left``, ``__n``).
+
+    Both sides' keys are counted in one aggregation (partial counts are
+    combined inside each task, so counting is not itself skewed).  At most
+    ``max_hot_keys`` keys are kept, so the table has a proven size bound and
+    is safe to broadcast.
+    """
+    hk = [f"__hk{i}" for i in range(len(left_on))]
+    lk = left.select(*[F.col(c).alias(h) for c, h in zip(left_on, hk)], F.lit(1).alias("__l"), F.lit(0).alias("__r"))
+    rk = right.select(*[F.col(c).alias(h) for c, h in zip(right_on, hk)], F.lit(0).alias("__l"), F.lit(1).alias("__r"))
+    not_null = reduce(lambda a, b: a & b, [F.col(h).isNotNull() for h in hk])
+    counts = lk.unionByName(rk).where(not_null).groupBy(*hk).agg(
+        F.sum("__l").alias("__lcnt"), F.sum("__r").alias("__rcnt"))
+    heavier = F.greatest(F.col("__lcnt"), F.col("__rcnt"))
     return (
-        counts.where(F.col(f"{prefix}cnt") >= hot_rows)
-        .orderBy(F.col(f"{prefix}cnt").desc())
+        counts.where(heavier >= hot_rows)
+        .orderBy(heavier.desc())
         .limit(max_hot_keys)
-        .select(*[F.col(k).alias(f"__hk{i}") for i, k in enumerate(keys)], f"{prefix}cnt")
+        .select(
+            *hk,
+            (F.col("__lcnt") >= F.col("__rcnt")).alias("__split_left"),
+            F.least(F.lit(max_buckets), F.ceil(heavier / F.lit(bucket_rows)).cast("int")).alias("__n"),
+        )
     )
 
 
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the data sources a DataFrame reads, from plan statistics."""
+    try:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    except Exception:
+        return None
+
+
+def _skew_threshold_bytes(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+    v = value.strip().lower()
+    for suffix in sorted(units, key=len, reverse=True):
+        if v.endswith(suffix) and v[: -len(suffix)].strip().replace(".", "", 1).isdigit():
+            return int(float(v[: -len(suffix)]) * units[suffix])
+    return int(v)
+
+
+def needs_salting(left: DataFrame, right: DataFrame) -> bool:
+    """Whether either input is big enough for a hot key to overload a task."""
+    mode = left.sparkSession.conf.get("entitymerge.skew.salting", "auto")
+    if mode in ("true", "false"):
+        return mode == "true"
+    sizes = [input_bytes(left), input_bytes(right)]
+    if any(s is None for s in sizes):
+        return True
+    return sum(sizes) >= _skew_threshold_bytes(left)
+
+
+def _plain_join(left: DataFrame, right: DataFrame, left_on: list[str], right_on: list[str], how: str) -> DataFrame:
+    return left.join(right, _and([F.col(a) == F.col(b) for a, b in zip(left_on, right_on)]), how)
+
+
 def _and(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
@@ -63,11 +123,16 @@ def skew_join(
     max_hot_keys: int | None = None,
     bucket_rows: int | None = None,
     max_buckets: int = DEFAULT_MAX_BUCKETS,
+    left_keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``left`` and ``right`` on ``left_on[i] = right_on[i]`` with hot-key salting.
 
     Column names of the two inputs must be disjoint.  Equality is plain SQL
     ``=``: NULL never matches.  ``how`` is ``inner``, ``left`` or ``full``.
+    ``left_keys_from`` optionally names a cheaper DataFrame holding the
+    ``left_on`` columns whose key counts stand in for ``left``'s (for example
+    the source table behind an earlier join); salting only decides where rows
+    are processed, so an approximate hot list never changes the result.
     """
     if how not in _HOW:
         raise ValueError(f"unsupported join type {how!r}")
@@ -77,24 +142,15 @@ def skew_join(
     if clash:
         raise ValueError(f"join inputs share column names: {sorted(clash)}")
 
+    if not needs_salting(left, right):
+        return _plain_join(left, right, left_on, right_on, how)
     hot_rows = hot_rows or _conf_int(left, "entitymerge.skew.hotKeyRows", DEFAULT_HOT_ROWS)
     max_hot_keys = max_hot_keys or _conf_int(left, "entitymerge.skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS)
     bucket_rows = bucket_rows or max(1, hot_rows // 4)
 
-    lhot = _hot_keys(left, left_on, hot_rows, max_hot_keys, "__l")
-    rhot = _hot_keys(right, right_on, hot_rows, max_hot_keys, "__r")
+    hot = _hot_keys(left_keys_from if left_keys_from is not None else left, left_on, right, right_on,
+                    hot_rows, max_hot_keys, max_buckets, bucket_rows)
     hk = [f"__hk{i}" for i in range(len(left_on))]
-    lcnt = F.coalesce(F.col("__lcnt"), F.lit(0))
-    rcnt = F.coalesce(F.col("__rcnt"), F.lit(0))
-    # At most 2 * max_hot_keys rows: a proven bound, so broadcasting is safe.
-    hot = lhot.join(rhot, on=hk, how="full").select(
-        *hk,
-        (lcnt >= rcnt).alias("__split_left"),
-        F.least(
-            F.lit(max_buckets),
-            F.ceil(F.greatest(lcnt, rcnt) / F.lit(bucket_rows)).cast("int"),
-        ).alias("__n"),
-    )
     hot = F.broadcast(hot)
 
     def tag(df: DataFrame, keys: list[str], side: str) -> DataFrame:

@@ -91,6 +91,7 @@ def link_wide(
         [_g("domain"), _g("country_name"), _g("city")],
         [_w("root_domain"), _w("main_country"), _w("main_city")],
         "full",
+        left_keys_from=g,
     )
     if name_filter:
         gfw = gfw.where(F.col(_g("name")).isNotNull() | F.col(_f("name")).isNotNull() | F.col(_w("legal_name")).isNotNull())
@@ -185,7 +186,8 @@ def domains(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFr
     f = prefixed(social, SOCIAL, ["domain", "country_code", "country_name", "city"], dedup=True)
     w = prefixed(website, WEBSITE, ["root_domain", "main_country", "main_city"], dedup=True)
     gf = skew_join(g, f, [_g("domain"), _g("country_code")], [_f("domain"), _f("country_code")], "left")
-    gfw = skew_join(gf, w, [_f("domain"), _f("country_name")], [_w("root_domain"), _w("main_country")], "left")
+    gfw = skew_join(gf, w, [_f("domain"), _f("country_name")], [_w("root_domain"), _w("main_country")], "left",
+                    left_keys_from=f)
     return gfw.select(
         F.col(_f("domain")).alias("fb_domain"),
         F.col(_f("country_code")).alias("fb_country_code"),
@@ -219,6 +221,7 @@ def strict_link(listing: DataFrame, social: DataFrame, website: DataFrame) -> Da
         [_g("domain"), _g("region_name"), _g("country_name"), _g("city")],
         [_w("root_domain"), _w("main_region"), _w("main_country"), _w("main_city")],
         "left",
+        left_keys_from=g,
     )
 
 
