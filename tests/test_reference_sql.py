@@ -7,7 +7,7 @@ import os
 import pytest
 
 from entitymerge.oracle import REFERENCE_SQL
-from entitymerge.plans import jobs
+from entitymerge.plans.registry import JOBS
 from tests.helpers import assert_same_rows, duckdb_over
 
 CASES = sorted(REFERENCE_SQL)
@@ -19,5 +19,5 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"{data_dir} missing")
-    df = getattr(jobs, name)(spark, data_dir)
+    df = JOBS[name](spark, data_dir)
     assert_same_rows(df, duckdb_over(data_dir), REFERENCE_SQL[name])
