@@ -52,7 +52,8 @@ def write_table(
 
     ``overwrite='static'`` replaces the whole folder; ``'dynamic'`` replaces
     only the partitions present in ``df`` (partitioned writes only).  An
-    unknown format is an error.
+    unknown format is an error.  Spark stores NULL and '' partition values
+    in the same default partition, which reads back as NULL.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unknown output format {fmt!r}; expected one of {FORMATS}")
