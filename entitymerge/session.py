@@ -16,9 +16,13 @@ from pyspark.sql import SparkSession
 #: Settings the jobs are designed for.  AQE re-plans joins at run time and
 #: splits skewed shuffle partitions (a shared platform domain can hold a large
 #: share of all rows); the time zone pins dates and hourly windows to UTC.
+#: Several stages are CPU-bound (similarity scoring, gram explosion), so AQE
+#: may coalesce small shuffles only down to 256 KB partitions: small inputs
+#: keep their parallelism while large ones still get the 64 MB advisory size.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
