@@ -38,11 +38,15 @@ def run_merge(
     output_dir: str,
     *,
     work_dir: str | None = None,
+    single_file: bool = False,
 ) -> MergeOutputs:
     """Run the merge and write ``domains`` and ``golden_records`` as CSV.
 
-    The one-row reports ``source_overlap``, ``reconciliation`` and
-    ``name_recheck`` are written under ``reports/``; they never fail the run.
+    The tables are written by all tasks in parallel; ``single_file=True``
+    funnels each into one file for hand-over (one writer task, so only for
+    outputs that fit one machine comfortably).  The one-row reports
+    ``source_overlap``, ``reconciliation`` and ``name_recheck`` are written
+    under ``reports/``; they never fail the run.
     """
     work_dir = work_dir or new_work_dir(spark, "merge")
     merged_path = os.path.join(work_dir, "merged_counts")
@@ -53,8 +57,8 @@ def run_merge(
     domains_path = os.path.join(output_dir, "domains")
     golden_path = os.path.join(output_dir, "golden_records")
     reports_path = os.path.join(output_dir, "reports")
-    write_table(linkage.domains(listing, social, website), domains_path, "csv", single_file=True)
-    write_table(golden, golden_path, "csv", single_file=True)
+    write_table(linkage.domains(listing, social, website), domains_path, "csv", single_file=single_file)
+    write_table(golden, golden_path, "csv", single_file=single_file)
 
     companies = dimensions.companies(listing, social, website)
     reports = {

@@ -206,12 +206,8 @@ def run_latest_records(spark: SparkSession, changes: DataFrame, records_dir: str
             # Read the keys back from the folder just written rather than
             # recomputing the micro-batch.
             touched = records.batch_rows(batch.sparkSession, batch_id).select(*GOLDEN_KEY).distinct()
-            live = records.current(batch.sparkSession)
-            cond = None
-            for k in GOLDEN_KEY:
-                c = live[k].eqNullSafe(touched[k])
-                cond = c if cond is None else cond & c
-            merged = golden_for_groups(live.join(touched, cond, "left_semi"))
+            live = records.current(batch.sparkSession, only=touched)
+            merged = golden_for_groups(live)
             mk = [F.col(k).alias(f"__m_{k}") for k in GOLDEN_KEY]
             m = merged.select("*", *mk)
             cond2 = None

@@ -44,8 +44,13 @@ class KeyedTable:
         full = T.StructType(list(self.schema.fields) + [T.StructField(DELETED, T.BooleanType(), True)])
         return spark.read.schema(full).parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The table as of the last written batch."""
+    def current(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
+        """The table as of the last written batch.
+
+        ``only`` (a DataFrame of key-prefix columns) restricts the read to
+        matching rows before the latest version of each key is chosen, so a
+        micro-batch touching a few keys does not aggregate the whole table.
+        """
         full = T.StructType(list(self.schema.fields) + [T.StructField(DELETED, T.BooleanType(), True),
                                                          T.StructField(BATCH, T.LongType(), True)])
         try:
@@ -53,6 +58,12 @@ class KeyedTable:
         except AnalysisException:
             # No batch has been written yet.
             return spark.createDataFrame([], self.schema)
+        if only is not None:
+            cond = None
+            for c in only.columns:
+                e = rows[c].eqNullSafe(only[c])
+                cond = e if cond is None else cond & e
+            rows = rows.join(only, cond, "left_semi")
         values = [f.name for f in self.schema.fields if f.name not in self.key] + [DELETED]
         latest = rows.groupBy(*self.key).agg(
             F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("__v"))

@@ -206,7 +206,10 @@ def test_merge_job_outputs_and_rerun(spark, data_root, scratch_dir):
     assert rows_of(domains) == rows_of(JOBS["domains"](spark, folder))
     for report in ("source_overlap", "reconciliation", "name_recheck"):
         assert len(glob.glob(os.path.join(out, "reports", report, "part-*"))) == 1
-    before = sorted(open(p).read() for p in glob.glob(os.path.join(out, "golden_records", "part-*")))
+    def lines():
+        return sorted(line for p in glob.glob(os.path.join(out, "golden_records", "part-*")) for line in open(p).read().splitlines()
+                      if not line.startswith("domain,"))
+
+    before = lines()
     merge_job.merge_job(spark, folder, out)
-    after = sorted(open(p).read() for p in glob.glob(os.path.join(out, "golden_records", "part-*")))
-    assert sorted(before[0].splitlines()) == sorted(after[0].splitlines())
+    assert lines() == before
