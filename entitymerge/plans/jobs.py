@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from entitymerge.operators import changes, dimensions, duplicates, enrich, graph, linkage, matching, merge, profiling, quality, sketches
 from entitymerge.session import new_work_dir
+from entitymerge.sinks.writers import write_table
 from entitymerge.sources.schemas import LISTING, SOCIAL, WEBSITE, bind_schema, read_source, read_sources, read_table
 
 
@@ -246,15 +247,36 @@ def extract_website(spark: SparkSession, data_dir: str) -> DataFrame:
     return bind_schema(read_table(spark, data_dir, "website"), WEBSITE)
 
 
-def upsert_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current common-shape source records after applying the change feed."""
+def apply_change_feed(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Apply the change feed to the sources and write the new source tables.
+
+    Writes ``records`` (common shape, partitioned by source) and the
+    ``listing``, ``social`` and ``website`` tables rebuilt from them under
+    ``output_dir``, replacing earlier contents, so a rerun on the same inputs
+    leaves the same state.  Returns the written common-shape records.
+    """
     base = changes.base_records(*read_sources(spark, data_dir))
-    return changes.apply_changes(base, read_table(spark, data_dir, "record_changes"))
+    current = changes.apply_changes(base, read_table(spark, data_dir, "record_changes"))
+    records_path = os.path.join(output_dir, "records")
+    write_table(current, records_path, "parquet", partition_by=["source"])
+    records = spark.read.parquet(records_path).select(*changes.COMMON_COLUMNS)
+    for name, df in zip(("listing", "social", "website"), changes.split_by_source(records)):
+        write_table(df, os.path.join(output_dir, f"{name}.parquet"), "parquet")
+    return records
+
+
+def upsert_source_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Current common-shape source records after applying the change feed."""
+    return apply_change_feed(spark, data_dir, output_dir or new_work_dir(spark, "changed-sources"))
 
 
-def incremental_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged records recomputed over the changed sources."""
-    return merge.golden_records(*changes.split_by_source(upsert_source_records(spark, data_dir)))
+def incremental_golden_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merged records recomputed over the changed sources, written as a table."""
+    out = output_dir or new_work_dir(spark, "incremental-golden")
+    apply_change_feed(spark, data_dir, os.path.join(out, "sources"))
+    changed = [read_source(spark, os.path.join(out, "sources"), spec) for spec in (LISTING, SOCIAL, WEBSITE)]
+    write_table(merge.golden_records(*changed), os.path.join(out, "golden_records"), "parquet")
+    return spark.read.parquet(os.path.join(out, "golden_records"))
 
 
 def golden_diff(spark: SparkSession, data_dir: str) -> DataFrame:
