@@ -307,3 +307,44 @@ COMPLETENESS_MERGE_SQL = (
     "CASE chosen_source WHEN 'GG' THEN gg_city WHEN 'FB' THEN fb_city ELSE wb_city END AS city, "
     "CAST(greatest(gf, ff, wf) AS INTEGER) AS fullness FROM s"
 )
+
+
+def _source_of(*pairs, default=None):
+    """Tag of the first non-empty column among (tag, column) pairs."""
+    out = F.lit(default).cast("string")
+    for tag, c in reversed(pairs):
+        out = F.when(~is_empty(c), F.lit(tag)).otherwise(out)
+    return out
+
+
+def field_provenance(candidates: DataFrame) -> DataFrame:
+    """Merged records with the source that supplied each resolved field.
+
+    One distinct row per merged record and choice of sources: ``*_source``
+    is 'GG', 'FB' or 'WB', or NULL when no source had a value (the field
+    then holds '' or NULL as the merge rules say).
+    """
+    return candidates.select(
+        *golden_projection(),
+        _source_of(("FB", "fb_region_name"), ("GG", "gg_region_name")).alias("region_source"),
+        _source_of(("GG", "gg_address"), ("FB", "fb_address")).alias("address_source"),
+        _source_of(("GG", "gg_phone"), ("FB", "fb_phone"), ("WB", "wb_phone")).alias("phone_source"),
+        F.when(F.col("gg_name").isNotNull(), F.lit("GG")).when(F.col("fb_name").isNotNull(), F.lit("FB"))
+        .when(F.col("wb_name").isNotNull(), F.lit("WB")).alias("name_source"),
+        _source_of(("GG", "gg_category"), ("FB", "fb_categories"), ("WB", "wb_category")).alias("category_source"),
+    ).distinct()
+
+
+def _first_tag_sql(pairs):
+    cases = " ".join(f"WHEN {c} IS NOT NULL AND {c} <> '' THEN '{t}'" for t, c in pairs)
+    return f"CASE {cases} ELSE NULL END"
+
+
+FIELD_PROVENANCE_SQL = (
+    "WITH c AS (" + LINK_CANDIDATES_SQL + ") SELECT DISTINCT " + _MERGED_ROW_SQL + ", "
+    + _first_tag_sql([("FB", "fb_region_name"), ("GG", "gg_region_name")]) + " AS region_source, "
+    + _first_tag_sql([("GG", "gg_address"), ("FB", "fb_address")]) + " AS address_source, "
+    + _first_tag_sql([("GG", "gg_phone"), ("FB", "fb_phone"), ("WB", "wb_phone")]) + " AS phone_source, "
+    + "CASE WHEN gg_name IS NOT NULL THEN 'GG' WHEN fb_name IS NOT NULL THEN 'FB' WHEN wb_name IS NOT NULL THEN 'WB' END AS name_source, "
+    + _first_tag_sql([("GG", "gg_category"), ("FB", "fb_categories"), ("WB", "wb_category")]) + " AS category_source FROM c"
+)

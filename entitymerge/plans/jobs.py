@@ -333,3 +333,8 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely duplicate companies in one city under different domains."""
     return duplicates.similar_name_pairs(golden_records(spark, data_dir))
+
+
+def field_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged records with the source behind each resolved field."""
+    return merge.field_provenance(link_candidates(spark, data_dir))

@@ -88,4 +88,5 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "approx_top_domains": jobs.approx_top_domains,
         "arrival_lag_quantiles": jobs.arrival_lag_quantiles,
         "similar_name_pairs": jobs.similar_name_pairs,
+        "field_provenance": jobs.field_provenance,
 }

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitymerge.functions.text import blank_to_null
-from entitymerge.sources.schemas import SourceSpec, bind_schema
+from entitymerge.sources.schemas import SOURCES, SourceSpec, bind_schema
 
 
 def read_parquet_source(spark: SparkSession, path: str, spec: SourceSpec) -> DataFrame:
@@ -56,3 +56,27 @@ def read_fixed_width_source(spark: SparkSession, path: str, spec: SourceSpec, wi
         else:
             cols.append(F.lit(None).cast("string").alias(c))
     return lines.where(F.length("value") > 0).select(*cols)
+
+
+def read_delimited(spark: SparkSession, path: str, delimiter: str = ",", *, header: bool = True,
+                   encoding: str = "UTF-8") -> DataFrame:
+    """Any delimited file as all-string columns.
+
+    With a header the columns take its names; without one they are named
+    ``_c0``, ``_c1``, ...  Types are never inferred.
+    """
+    return (
+        spark.read.option("header", header)
+        .option("sep", delimiter)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("encoding", encoding)
+        .option("inferSchema", False)
+        .csv(path)
+    )
+
+
+def read_source_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """listing, social and website from ``<folder>/<file stem>.csv``, each with its own delimiter."""
+    return tuple(  # type: ignore[return-value]
+        read_delimited_source(spark, f"{folder.rstrip('/')}/{spec.file_name}", spec) for spec in SOURCES)

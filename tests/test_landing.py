@@ -213,3 +213,27 @@ def test_merge_job_outputs_and_rerun(spark, data_root, scratch_dir):
     before = lines()
     merge_job.merge_job(spark, folder, out)
     assert lines() == before
+
+
+def test_read_source_files_binds_by_header(spark, scratch_dir):
+    from entitymerge.sources.formats import read_delimited, read_source_files
+    from entitymerge.sources.schemas import SOURCES
+
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    # Made-up rows, written with each source's delimiter and a shuffled header order.
+    for spec in SOURCES:
+        cols = list(reversed(spec.columns)) + ["extra"]
+        values = [f"{c} 1" for c in cols]
+        values[0] = f"{cols[0]}{spec.delimiter}with delimiter"
+        line = spec.delimiter.join(f'"{v}"' for v in values)
+        with open(os.path.join(folder, spec.file_name), "w", encoding="utf-8") as fh:
+            fh.write(spec.delimiter.join(cols) + "\n" + line + "\n")
+    for spec, df in zip(SOURCES, read_source_files(spark, folder)):
+        assert df.columns == list(spec.columns)
+        row = df.first()
+        last = spec.columns[-1]
+        assert row[last] == f"{last}{spec.delimiter}with delimiter"
+        assert all(row[c] == f"{c} 1" for c in spec.columns if c != last)
+    raw = read_delimited(spark, os.path.join(folder, "google_dataset.csv"), header=False)
+    assert raw.columns[:2] == ["_c0", "_c1"] and raw.count() == 2
