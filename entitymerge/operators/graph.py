@@ -5,7 +5,10 @@ with both links its domain to its phone(s).  Components are found by
 alternating min-label propagation: each phone takes the smallest label of
 its domains, then each domain the smallest label of its phones, until no
 label changes.  A label is always a domain, so the final label of a
-component is its smallest domain.
+component is its smallest domain.  After each round every domain also takes
+its label's own label (pointer jumping), which halves label chains, so long
+paths converge in a logarithmic number of rounds rather than one round per
+hop.
 
 Each round is two joins against one-row-per-node label tables and two
 grouped minimums (map-side combined, so a domain with millions of phones is
@@ -50,9 +53,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> tuple[Da
     for _ in range(max_rounds):
         phone_labels = edges.join(labels, "domain").groupBy("phone").agg(F.min("label").alias("label"))
         proposed = edges.join(phone_labels, "phone").groupBy("domain").agg(F.min("label").alias("proposed"))
-        new = labels.join(proposed, "domain", "left").select(
-            "domain", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("changed"),
+        stepped = labels.join(proposed, "domain", "left").select(
+            "domain", F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
+        )
+        # Pointer jumping: a label is itself a domain with a label of its own.
+        hop = stepped.select(F.col("domain").alias("via"), F.col("label").alias("via_label"))
+        new = stepped.join(hop, stepped["label"] == hop["via"], "left").select(
+            "domain",
+            F.least(F.col("label"), F.coalesce(F.col("via_label"), F.col("label"))).alias("label"),
+            (F.least(F.col("label"), F.coalesce(F.col("via_label"), F.col("label"))) < F.col("old")).alias("changed"),
         ).checkpoint()
         changed = new.where(F.col("changed")).limit(1).count()
         labels = new.select("domain", "label")
