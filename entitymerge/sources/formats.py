@@ -78,5 +78,6 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str = ",", *, head
 
 def read_source_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """listing, social and website from ``<folder>/<file stem>.csv``, each with its own delimiter."""
-    return tuple(  # type: ignore[return-value]
+    listing, social, website = (
         read_delimited_source(spark, f"{folder.rstrip('/')}/{spec.file_name}", spec) for spec in SOURCES)
+    return listing, social, website

@@ -145,7 +145,8 @@ def read_source(spark: SparkSession, data_dir: str, spec: SourceSpec) -> DataFra
 
 def read_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Read listing, social and website from a data folder."""
-    return tuple(read_source(spark, data_dir, s) for s in SOURCES)  # type: ignore[return-value]
+    listing, social, website = (read_source(spark, data_dir, s) for s in SOURCES)
+    return listing, social, website
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
