@@ -2,14 +2,15 @@
 
 Features are the token-sorted similarity of each compared field, whether
 both sides have the field, exact agreement of bare phone digits and of
-normalised domains.  A gradient-boosted tree classifier from ``pyspark.ml``
-learns from labelled pairs; training and scoring are distributed Spark jobs.
+normalised domains.  A logistic regression from ``pyspark.ml`` learns from
+labelled pairs: one distributed pass per optimiser iteration, calibrated
+probabilities, and a model small enough to ship to every executor.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -46,12 +47,12 @@ def pair_features(pairs: DataFrame) -> DataFrame:
 FEATURES = tuple([f"f_{f}_{k}" for f in FIELDS for k in ("score", "both")] + ["f_phone_digits_equal", "f_domain_equal", "f_name_equal"])
 
 
-def train_matcher(labelled: DataFrame, seed: int = 7) -> PipelineModel:
+def train_matcher(labelled: DataFrame) -> PipelineModel:
     """Fit the matcher on labelled pairs (``is_same`` 0/1)."""
     data = pair_features(labelled).withColumn("label", F.col("is_same").cast("double"))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=60, maxDepth=4, stepSize=0.1, seed=seed),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
     ])
     return pipeline.fit(data)
 

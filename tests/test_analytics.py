@@ -118,3 +118,24 @@ def test_similar_name_pairs_match_all_pairs(spark, data_root):
     got = [tuple(r) for r in JOBS["similar_name_pairs"](spark, folder).collect()]
     assert len(got) == len(set(got))
     assert set(got) == want
+
+
+def test_learned_match_apply_accepts_clear_matches(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from entitymerge.functions.text import phone_digits
+    from entitymerge.operators import linkage, matching
+    from entitymerge.sources.schemas import read_sources
+
+    folder = os.path.join(data_root, "sf0.01")
+    out = JOBS["learned_match_apply"](spark, folder)
+    assert out.columns == ["domain", "country_name", "city", "gg_name", "fb_name", "p_same"]
+    wide = linkage.link_wide(*read_sources(spark, folder))
+    model = matching.train_matcher(spark.read.parquet(os.path.join(folder, "pair_labels.parquet")))
+    scored = matching.predict_same(model, matching.candidates_as_pairs(wide))
+    clear = scored.where(
+        (F.lower(F.trim("left_name")) == F.lower(F.trim("right_name"))) & (F.trim("left_name") != "")
+        & (phone_digits("left_phone") == phone_digits("right_phone")))
+    p = [r.p_same for r in clear.select("p_same").collect()]
+    assert p and sum(x >= 0.5 for x in p) / len(p) >= 0.95
+    assert out.count() == scored.count()
