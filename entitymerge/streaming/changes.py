@@ -150,9 +150,12 @@ def run_change_counts(spark: SparkSession, changes: DataFrame, output_dir: str,
     """Hourly on-time change counts per source and operation.
 
     On-time changes are at most a day behind, so the event-time watermark is
-    a day plus ``allowed_disorder_hours``: once it passes a window, the
-    window can no longer change and its state is dropped.  Updated windows
-    are merged into a keyed table by (window_start, source, op).
+    a day plus ``allowed_disorder_hours``.  The query runs in append mode:
+    a window is written to ``output_dir`` exactly once, when the watermark
+    has passed it and it can no longer change.  Windows still open when a
+    bounded run ends live only in the query's state; they are read from the
+    checkpoint with the state data source, so the returned table holds every
+    window (closed ones from the sink, open ones from state).
     """
     delay = f"{24 + allowed_disorder_hours} hours"
     deduped = on_time_changes(changes).withWatermark("observed_at", delay).dropDuplicates(["change_id", "observed_at"])
@@ -160,10 +163,22 @@ def run_change_counts(spark: SparkSession, changes: DataFrame, output_dir: str,
         F.count(F.lit(1)).alias("changes"))
     rows = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                          "source", "op", "changes")
-    table = KeyedTable(output_dir, ["window_start", "source", "op"], COUNT_SCHEMA)
-    _run(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(lambda df, batch_id: table.write_batch(df, batch_id)))
-    return table.current(spark)
+    _run(rows.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir)
+         .outputMode("append"))
+    closed = spark.read.schema(COUNT_SCHEMA).parquet(output_dir)
+    return closed.unionByName(open_windows(spark, checkpoint_dir))
+
+
+def open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Window counts still held in the aggregation state of a change-count query."""
+    operators = spark.read.format("state-metadata").load(checkpoint_dir)
+    agg = operators.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
+    if agg is None:
+        return spark.createDataFrame([], COUNT_SCHEMA)
+    state = spark.read.format("statestore").option("operatorId", agg[0]).load(checkpoint_dir)
+    return state.select(
+        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+        F.col("key.source").alias("source"), F.col("key.op").alias("op"), F.col("value.count").cast("bigint").alias("changes"))
 
 
 def golden_for_groups(records: DataFrame) -> DataFrame:

@@ -47,14 +47,14 @@ def test_restart_gives_same_results_as_one_run(spark, data_root, scratch_dir, fo
         stream = sc.change_stream(spark, staged, max_files_per_trigger=1)
         sc.run_dedup(spark, stream, out["dedup"], out["ck1"])
         sc.run_late_quarantine(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["late"], out["ck2"])
-        sc.run_change_counts(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["counts"], out["ck3"])
-        return sc.run_latest_records(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["records"], out["ck4"],
-                                     golden_dir=out["golden"])
+        counts = sc.run_change_counts(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["counts"], out["ck3"])
+        return counts, sc.run_latest_records(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["records"],
+                                             out["ck4"], golden_dir=out["golden"])
 
     run_all()
     for name in files[half:]:
         os.link(os.path.join(landing_dir, name), os.path.join(staged, name))
-    records, golden = run_all()
+    counts, (records, golden) = run_all()
 
     dedup = spark.read.schema(sc.CHANGE_SCHEMA).parquet(out["dedup"])
     assert rows_of(dedup) == sql_rows(con, sc.STREAM_DEDUP_CHANGES_SQL)
@@ -64,8 +64,10 @@ def test_restart_gives_same_results_as_one_run(spark, data_root, scratch_dir, fo
     assert rows_of(golden.current(spark)) == sql_rows(con, sc.STREAM_GOLDEN_UPSERT_SQL)
     if folder == "sf0.001":
         # Only this feed's rows are in arrival order, so no on-time change falls behind the watermark.
-        counts = sc.KeyedTable(out["counts"], ["window_start", "source", "op"], sc.COUNT_SCHEMA).current(spark)
         assert rows_of(counts) == sql_rows(con, sc.STREAM_CHANGE_COUNTS_SQL)
+        # Closed windows were written once each: no window appears twice in the sink.
+        closed = spark.read.schema(sc.COUNT_SCHEMA).parquet(out["counts"])
+        assert closed.count() == closed.select("window_start", "source", "op").distinct().count()
 
 
 def test_keyed_table_replay_is_idempotent(spark, scratch_dir):
