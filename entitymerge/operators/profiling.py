@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitymerge.functions.resolve import is_empty
-from entitymerge.functions.text import normalize_domain, phone_digits
+from entitymerge.functions.text import normalize_domain, normalize_key, phone_digits
 from entitymerge.sources.schemas import LISTING, SOCIAL, WEBSITE, SourceSpec
 
 _SOURCES = ((LISTING, 0), (SOCIAL, 1), (WEBSITE, 2))
@@ -337,3 +337,51 @@ def golden_completeness_sql(golden_sql: str) -> str:
     filled = " + ".join(
         f"(CASE WHEN {c} IS NOT NULL AND {c} <> '' THEN 1 ELSE 0 END)" for c in ("address", "phone", "category", "region_name"))
     return f"WITH g AS ({golden_sql}) SELECT CAST({filled} AS INTEGER) AS filled_fields, count(*) AS records FROM g GROUP BY 1"
+
+
+def link_key_coverage(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:
+    """Per source: rows whose link key (domain, country, city) is complete, and why the others are not.
+
+    Only rows with all three parts can ever link; the missing_* counts say
+    which part is absent (a row may miss several).
+    """
+    rows = _stack(listing, social, website)
+    complete = F.col("domain").isNotNull() & F.col("country_name").isNotNull() & F.col("city").isNotNull()
+    return rows.groupBy("source").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count(F.when(complete, 1)).cast("bigint").alias("linkable"),
+        F.count(F.when(F.col("domain").isNull(), 1)).cast("bigint").alias("missing_domain"),
+        F.count(F.when(F.col("country_name").isNull(), 1)).cast("bigint").alias("missing_country"),
+        F.count(F.when(F.col("city").isNull(), 1)).cast("bigint").alias("missing_city"),
+    )
+
+
+def city_name_variants(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:
+    """Spellings of one city that stop records from linking.
+
+    Cities are compared within a country after trimming and Unicode
+    lower-casing; every (country, normalised city) written in two or more
+    exact spellings is reported with the sorted spellings and the row count.
+    """
+    rows = _stack(listing, social, website).where(F.col("country_name").isNotNull() & F.col("city").isNotNull())
+    spelled = rows.groupBy("country_name", normalize_key("city").alias("city_key"), "city").agg(F.count(F.lit(1)).alias("n"))
+    per = spelled.where(F.col("city_key").isNotNull()).groupBy("country_name", "city_key").agg(
+        F.array_sort(F.collect_list("city")).alias("spellings"), F.sum("n").cast("bigint").alias("rows"))
+    return per.where(F.size("spellings") >= 2)
+
+
+LINK_KEY_COVERAGE_SQL = "WITH s AS (" + _STACK_SQL + """)
+SELECT source, count(*) AS rows,
+  count(*) FILTER (WHERE domain IS NOT NULL AND country_name IS NOT NULL AND city IS NOT NULL) AS linkable,
+  count(*) FILTER (WHERE domain IS NULL) AS missing_domain,
+  count(*) FILTER (WHERE country_name IS NULL) AS missing_country,
+  count(*) FILTER (WHERE city IS NULL) AS missing_city
+FROM s GROUP BY source
+"""
+
+CITY_NAME_VARIANTS_SQL = "WITH s AS (" + _STACK_SQL + """),
+k AS (SELECT country_name, nullif(lower(trim(city)), '') AS city_key, city FROM s
+      WHERE country_name IS NOT NULL AND city IS NOT NULL)
+SELECT country_name, city_key, list_sort(list(DISTINCT city)) AS spellings, count(*) AS rows
+FROM k WHERE city_key IS NOT NULL GROUP BY country_name, city_key HAVING count(DISTINCT city) >= 2
+"""

@@ -44,6 +44,8 @@ REFERENCE_SQL: dict[str, str] = {
     "country_name_variants": profiling.COUNTRY_NAME_VARIANTS_SQL,
     "domain_country_conflicts": profiling.DOMAIN_COUNTRY_CONFLICTS_SQL,
     "candidate_fanout": profiling.CANDIDATE_FANOUT_SQL,
+    "link_key_coverage": profiling.LINK_KEY_COVERAGE_SQL,
+    "city_name_variants": profiling.CITY_NAME_VARIANTS_SQL,
     "golden_completeness": profiling.golden_completeness_sql(_GOLDEN),
     "fill_country_codes": enrich.FILL_COUNTRY_CODES_SQL,
     "fill_region_codes": enrich.FILL_REGION_CODES_SQL,

@@ -338,3 +338,13 @@ def similar_name_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged records with the source behind each resolved field."""
     return merge.field_provenance(link_candidates(spark, data_dir))
+
+
+def link_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, rows with a complete link key and why the others cannot link."""
+    return profiling.link_key_coverage(*read_sources(spark, data_dir))
+
+
+def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City spellings within a country that block linking."""
+    return profiling.city_name_variants(*read_sources(spark, data_dir))

@@ -89,4 +89,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "arrival_lag_quantiles": jobs.arrival_lag_quantiles,
         "similar_name_pairs": jobs.similar_name_pairs,
         "field_provenance": jobs.field_provenance,
+        "link_key_coverage": jobs.link_key_coverage,
+        "city_name_variants": jobs.city_name_variants,
 }
