@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from entitymerge.functions.resolve import first_non_empty, is_empty, pick
 from entitymerge.functions.similarity import similarity
+from entitymerge.functions.text import normalize_domain, normalize_key
 from entitymerge.operators.linkage import (
     LINK_CANDIDATES_SQL,
     LINK_CANDIDATES_WITH_PRESENCE_SQL,
@@ -348,3 +349,42 @@ FIELD_PROVENANCE_SQL = (
     + "CASE WHEN gg_name IS NOT NULL THEN 'GG' WHEN fb_name IS NOT NULL THEN 'FB' WHEN wb_name IS NOT NULL THEN 'WB' END AS name_source, "
     + _first_tag_sql([("GG", "gg_category"), ("FB", "fb_categories"), ("WB", "wb_category")]) + " AS category_source FROM c"
 )
+
+
+def normalize_link_keys(listing: DataFrame, social: DataFrame, website: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sources with their link keys normalised, all other values raw.
+
+    Domains become normalised domains; cities, country names and country
+    codes are trimmed and Unicode lower-cased, with '' as NULL.  Case, spaces
+    and URL dressing then no longer stop records from linking.
+    """
+    def norm(df: DataFrame, domain: str, keys: list[str]) -> DataFrame:
+        exprs = {domain: normalize_domain(domain), **{k: normalize_key(k) for k in keys}}
+        return df.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in df.columns])
+
+    return (
+        norm(listing, "domain", ["city", "country_name", "country_code"]),
+        norm(social, "domain", ["city", "country_name", "country_code"]),
+        norm(website, "root_domain", ["main_city", "main_country"]),
+    )
+
+
+def normalized_golden_records(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:
+    """Merged records after normalising the link keys of every source."""
+    return golden_records(*normalize_link_keys(listing, social, website))
+
+
+_NORM_DOMAIN = "nullif(rtrim(regexp_replace(regexp_replace(lower(trim({c})), '^https?://', ''), '^www\\.', ''), '/'), '')"
+_NORM_KEY = "nullif(lower(trim({c})), '')"
+
+NORMALIZED_GOLDEN_RECORDS_SQL = (
+    "WITH listing AS (SELECT * REPLACE (" + _NORM_DOMAIN.format(c="domain") + " AS domain, "
+    + _NORM_KEY.format(c="city") + " AS city, " + _NORM_KEY.format(c="country_name") + " AS country_name, "
+    + _NORM_KEY.format(c="country_code") + " AS country_code) FROM main.listing), "
+    "social AS (SELECT * REPLACE (" + _NORM_DOMAIN.format(c="domain") + " AS domain, "
+    + _NORM_KEY.format(c="city") + " AS city, " + _NORM_KEY.format(c="country_name") + " AS country_name, "
+    + _NORM_KEY.format(c="country_code") + " AS country_code) FROM main.social), "
+    "website AS (SELECT * REPLACE (" + _NORM_DOMAIN.format(c="root_domain") + " AS root_domain, "
+    + _NORM_KEY.format(c="main_city") + " AS main_city, " + _NORM_KEY.format(c="main_country") + " AS main_country) FROM main.website) "
+    "SELECT * FROM (" + GOLDEN_RECORDS_SQL + ")"
+)

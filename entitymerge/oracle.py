@@ -19,6 +19,7 @@ REFERENCE_SQL: dict[str, str] = {
     "domains": linkage.DOMAINS_SQL,
     "golden_records": merge.GOLDEN_RECORDS_SQL,
     "field_provenance": merge.FIELD_PROVENANCE_SQL,
+    "normalized_golden_records": merge.NORMALIZED_GOLDEN_RECORDS_SQL,
     "resolve_conflicts": merge.RESOLVE_CONFLICTS_SQL,
     "category_list": merge.CATEGORY_LIST_SQL,
     "match_class_counts": merge.MATCH_CLASS_COUNTS_SQL,

@@ -348,3 +348,8 @@ def link_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """City spellings within a country that block linking."""
     return profiling.city_name_variants(*read_sources(spark, data_dir))
+
+
+def normalized_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged records after normalising the sources' link keys."""
+    return merge.normalized_golden_records(*read_sources(spark, data_dir))

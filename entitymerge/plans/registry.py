@@ -88,6 +88,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "approx_top_domains": jobs.approx_top_domains,
         "arrival_lag_quantiles": jobs.arrival_lag_quantiles,
         "similar_name_pairs": jobs.similar_name_pairs,
+        "normalized_golden_records": jobs.normalized_golden_records,
         "field_provenance": jobs.field_provenance,
         "link_key_coverage": jobs.link_key_coverage,
         "city_name_variants": jobs.city_name_variants,
