@@ -49,15 +49,19 @@ def _row_hash(spec: SourceSpec):
 
 
 def duplicate_rows(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:
-    """Rows delivered more than once, identical in every column, per source."""
+    """Rows delivered more than once, identical in every column, per source.
+
+    Rows are grouped by their SHA-256 row hash (which encodes every column,
+    NULLs included) rather than by the columns themselves, so the shuffle
+    carries a 64-character key instead of whole rows with long free text.
+    """
     outs = []
     for df, spec in ((listing, LISTING), (social, SOCIAL), (website, WEBSITE)):
-        groups = df.groupBy(*spec.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-        outs.append(groups.select(
-            F.lit(spec.tag).alias("source"), _row_hash(spec).alias("row_hash"),
-            F.col(spec.domain).alias("domain"), F.col(spec.company_name).alias("name"),
-            F.col(spec.city).alias("city"), F.col("copies").cast("bigint"),
-        ))
+        hashed = df.select(_row_hash(spec).alias("row_hash"), F.col(spec.domain).alias("domain"),
+                           F.col(spec.company_name).alias("name"), F.col(spec.city).alias("city"))
+        groups = hashed.groupBy("row_hash", "domain", "name", "city").agg(F.count(F.lit(1)).alias("copies"))
+        outs.append(groups.where(F.col("copies") > 1).select(
+            F.lit(spec.tag).alias("source"), "row_hash", "domain", "name", "city", F.col("copies").cast("bigint")))
     return outs[0].unionByName(outs[1]).unionByName(outs[2])
 
 

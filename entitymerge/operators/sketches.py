@@ -3,19 +3,17 @@
 * Distinct domains per country use HyperLogLog++ (``approx_count_distinct``)
   at 1% relative standard deviation: a few kilobytes of state per group,
   merged across tasks, instead of shuffling every distinct domain.
-* Heavy domains are found with per-partition frequent-item summaries: each
-  task counts its own rows and keeps only items above ``1/k`` of its rows,
-  so at most ``k`` items per task are shuffled.  Summing the kept counts
-  underestimates an item's true count by at most ``N / k`` in total (the
-  dropped per-task remainders), which bounds both recall and error.
+* Heavy domains are found with per-partition Misra-Gries summaries of at
+  most ``k`` counters (Misra and Gries 1982; mergeable as in Agarwal et al.
+  2012): memory per task is bounded by ``k`` whatever the number of distinct
+  domains, at most ``k`` items per task are shuffled, and the summed counts
+  underestimate each item by at most ``N / (k + 1)`` in total.
 * Lag quantiles use Greenwald-Khanna style ``percentile_approx`` with a
   rank error of ``1 / accuracy``.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,18 +39,24 @@ _SUMMARY_SCHEMA = T.StructType([
 ])
 
 
+def _misra_gries(counts: dict, k: int) -> dict:
+    """Reduce a counter to at most ``k`` entries, subtracting the (k+1)-th count."""
+    if len(counts) <= k:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[k]
+    return {d: c - cut for d, c in counts.items() if c > cut}
+
+
 def _frequent_items(k: int):
-    """Per-partition summary: items holding more than 1/k of the partition's rows."""
+    """Per-partition summary of at most ``k`` (domain, count) pairs."""
     def summarise(batches):
-        counts: Counter = Counter()
-        rows = 0
+        counts: dict = {}
         for pdf in batches:
-            rows += len(pdf)
             vc = pdf["domain"].dropna().value_counts()
-            counts.update(dict(zip(vc.index, vc.to_numpy().tolist())))
-        cut = rows / k
-        kept = [(d, int(c)) for d, c in counts.items() if c > cut]
-        yield pd.DataFrame(kept, columns=["domain", "cnt"])
+            for d, c in zip(vc.index, vc.to_numpy().tolist()):
+                counts[d] = counts.get(d, 0) + int(c)
+            counts = _misra_gries(counts, k)
+        yield pd.DataFrame(list(counts.items()), columns=["domain", "cnt"])
     return summarise
 
 
@@ -60,8 +64,8 @@ def approx_top_domains(listing: DataFrame, min_share: float = 0.0075, k: int = 2
     """Listing domains holding a large share of rows, with estimated counts.
 
     With the defaults every domain holding at least 1% of rows is reported,
-    none below 0.5%, and each estimate is within ``N / k`` (0.005% of all
-    rows) of the truth.
+    none below 0.5%, and each estimate is within ``N / (k + 1)`` (0.005% of
+    all rows) of the truth.
     """
     # Row count from Parquet metadata: no data pass.
     total = listing.count()

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from entitymerge.operators.joins import skew_join
 from entitymerge.sources.schemas import SOURCES, SourceSpec
 
 # A quoted field: opening quote, any run of ordinary characters, escaped
@@ -92,15 +93,16 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 def _lines_with_header(raw_lines: DataFrame) -> DataFrame:
     """Lines after line 1 of each headered file, with the header attached.
 
-    The header table has one row per file, so joining it back is a join
-    against a small, unique-keyed side.
+    The header table has one row per file.  One file may hold a large share
+    of all lines, so the join salts hot file names (see
+    :func:`~entitymerge.operators.joins.skew_join`).
     """
     lines = _headered(raw_lines).withColumn("__delim", _spec_for(F.col("file_name")))
     lines = _with_fields(lines)
     headers = lines.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("__hfile"), F.col("line").alias("header_line"), F.col("fields").alias("header"))
     body = lines.where(F.col("line_no") > 1)
-    return body.join(headers, body["file_name"] == headers["__hfile"], "inner").drop("__hfile")
+    return skew_join(body, headers, ["file_name"], ["__hfile"], "inner").drop("__hfile")
 
 
 def load_sources(raw_lines: DataFrame) -> DataFrame:
