@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from entitymerge.functions.resolve import is_empty
-from entitymerge.functions.text import normalize_domain, normalize_key, phone_digits
+from entitymerge.functions.text import has_extension, normalize_domain, normalize_key, phone_digits
 from entitymerge.sources.schemas import LISTING, SOCIAL, WEBSITE, SourceSpec
 
 _SOURCES = ((LISTING, 0), (SOCIAL, 1), (WEBSITE, 2))
@@ -147,7 +147,7 @@ def phone_normalize(listing: DataFrame, social: DataFrame, website: DataFrame) -
     counted = _phone_values(listing, social, website).groupBy("raw_phone").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     return counted.select(
         "raw_phone", phone_digits("raw_phone").alias("digits"),
-        F.lower("raw_phone").contains("ext").alias("has_extension"), "rows",
+        has_extension("raw_phone").alias("has_extension"), "rows",
     )
 
 

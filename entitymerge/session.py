@@ -65,15 +65,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/entitymerge-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with the os module."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def table_path(data_dir: str, table: str) -> str:
     """Path of one Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{table}.parquet")

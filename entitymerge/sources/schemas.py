@@ -115,9 +115,6 @@ WEBSITE = SourceSpec(
 )
 
 SOURCES: tuple[SourceSpec, ...] = (LISTING, SOCIAL, WEBSITE)
-SOURCES_BY_NAME = {s.name: s for s in SOURCES}
-SOURCES_BY_TAG = {s.tag: s for s in SOURCES}
-SOURCES_BY_STEM = {s.file_stem: s for s in SOURCES}
 
 
 class MissingColumnError(ValueError):
