@@ -202,14 +202,15 @@ def golden_for_groups(records: DataFrame) -> DataFrame:
 
 
 def run_latest_records(spark: SparkSession, changes: DataFrame, records_dir: str, checkpoint_dir: str,
-                       golden_dir: str | None = None) -> tuple[KeyedTable, KeyedTable | None]:
+                       golden_dir: str | None = None, compact_every: int = 20) -> tuple[KeyedTable, KeyedTable | None]:
     """Maintain the current source records (and optionally the merged records).
 
     The per-key winner is a streaming ``max`` aggregation in update mode;
     each batch upserts its changed keys into the records table, deleting keys
     whose winner is a delete.  With ``golden_dir``, the groups touched by the
     batch are re-merged from the live records and upserted as well, deleting
-    groups that no longer have a live record.
+    groups that no longer have a live record.  Every ``compact_every``
+    batches both tables write a snapshot, which bounds later reads.
     """
     winners = winning_changes(changes)
     records = KeyedTable(records_dir, list(KEY), RECORD_SCHEMA)
@@ -233,6 +234,10 @@ def run_latest_records(spark: SparkSession, changes: DataFrame, records_dir: str
                 *GOLDEN_KEY, *[F.lit(None).cast(f.dataType).alias(f.name) for f in GOLDEN_SCHEMA.fields if f.name not in GOLDEN_KEY])
             rows = merged.withColumn("__del", F.lit(False)).unionByName(gone.withColumn("__del", F.lit(True)))
             golden.write_batch(rows, batch_id, deleted=F.col("__del"))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            records.compact(batch.sparkSession, batch_id)
+            if golden is not None:
+                golden.compact(batch.sparkSession, batch_id)
 
     _run(winners.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(apply))
     return records, golden

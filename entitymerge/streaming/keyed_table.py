@@ -1,20 +1,25 @@
 """A keyed target table maintained by micro-batches, merged on read.
 
 Each micro-batch writes its changed rows (with a delete flag) into its own
-``batch=<id>`` folder, replacing that folder if the batch is replayed after
-a failure, so a replay can never double a row.  The current table is, per
-key, the row of the highest batch that touched the key, unless that row is
-a delete.  The read is one grouped ``max_by`` (map-side combined), so a key
-updated in many batches costs no more than one row per task.
+``log/batch=<id>`` folder, replacing that folder if the batch is replayed
+after a failure, so a replay can never double a row.  The current table is,
+per key, the row of the highest batch that touched the key, unless that row
+is a delete.  The read is one grouped ``max_by`` (map-side combined), so a
+key updated in many batches costs no more than one row per task.
+
+To keep reads bounded as batches accumulate, :meth:`KeyedTable.compact`
+writes the current state once as ``snapshot/upto=<id>``; later reads start
+from the newest snapshot and only scan log folders after it (partition
+pruning skips the rest).  Nothing is deleted.
 
 This is the upsert/delete merge a table format such as Delta Lake performs;
-here it only needs Parquet.  Long-running tables should be compacted by
-rewriting :meth:`KeyedTable.current` into a fresh table now and then.
+here it only needs Parquet.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +28,7 @@ from pyspark.sql import types as T
 
 DELETED = "_deleted"
 BATCH = "batch"
+SNAPSHOT = "upto"
 
 
 class KeyedTable:
@@ -33,16 +39,40 @@ class KeyedTable:
         self.key = list(key)
         self.schema = schema
 
+    @property
+    def _log(self) -> str:
+        return os.path.join(self.path, "log")
+
+    @property
+    def _snapshots(self) -> str:
+        return os.path.join(self.path, "snapshot")
+
+    def _flagged_schema(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [T.StructField(DELETED, T.BooleanType(), True)])
+
     def write_batch(self, rows: DataFrame, batch_id: int, deleted: F.Column | None = None) -> None:
         """Write one batch's changed rows; ``deleted`` marks keys to delete."""
         flag = deleted if deleted is not None else F.lit(False)
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields], flag.alias(DELETED))
-        out.write.mode("overwrite").parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
+        out.write.mode("overwrite").parquet(os.path.join(self._log, f"{BATCH}={batch_id}"))
 
     def batch_rows(self, spark: SparkSession, batch_id: int) -> DataFrame:
         """The rows one batch wrote, delete markers included."""
-        full = T.StructType(list(self.schema.fields) + [T.StructField(DELETED, T.BooleanType(), True)])
-        return spark.read.schema(full).parquet(os.path.join(self.path, f"{BATCH}={batch_id}"))
+        return spark.read.schema(self._flagged_schema()).parquet(os.path.join(self._log, f"{BATCH}={batch_id}"))
+
+    def latest_snapshot(self, spark: SparkSession) -> int | None:
+        """Batch id covered by the newest snapshot, if any (from folder names only)."""
+        try:
+            files = spark.read.schema(self.schema).parquet(self._snapshots).inputFiles()
+        except AnalysisException:
+            return None
+        ids = [int(m.group(1)) for f in files for m in [re.search(rf"{SNAPSHOT}=(\d+)", f)] if m]
+        return max(ids) if ids else None
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the current state, as of ``batch_id``, as a snapshot."""
+        state = self.current(spark)
+        state.write.mode("overwrite").parquet(os.path.join(self._snapshots, f"{SNAPSHOT}={batch_id}"))
 
     def current(self, spark: SparkSession, only: DataFrame | None = None) -> DataFrame:
         """The table as of the last written batch.
@@ -51,13 +81,23 @@ class KeyedTable:
         matching rows before the latest version of each key is chosen, so a
         micro-batch touching a few keys does not aggregate the whole table.
         """
-        full = T.StructType(list(self.schema.fields) + [T.StructField(DELETED, T.BooleanType(), True),
-                                                         T.StructField(BATCH, T.LongType(), True)])
+        log_schema = T.StructType(list(self._flagged_schema().fields) + [T.StructField(BATCH, T.LongType(), True)])
+        snap = self.latest_snapshot(spark)
+        parts = []
         try:
-            rows = spark.read.schema(full).parquet(self.path)
+            log = spark.read.schema(log_schema).parquet(self._log)
+            if snap is not None:
+                log = log.where(F.col(BATCH) > snap)
+            parts.append(log)
         except AnalysisException:
+            pass
+        if snap is not None:
+            base = spark.read.schema(self.schema).parquet(os.path.join(self._snapshots, f"{SNAPSHOT}={snap}"))
+            parts.append(base.select(*self.schema.fieldNames(), F.lit(False).alias(DELETED), F.lit(snap).cast("long").alias(BATCH)))
+        if not parts:
             # No batch has been written yet.
             return spark.createDataFrame([], self.schema)
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         if only is not None:
             cond = None
             for c in only.columns:

@@ -49,7 +49,7 @@ def test_restart_gives_same_results_as_one_run(spark, data_root, scratch_dir, fo
         sc.run_late_quarantine(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["late"], out["ck2"])
         counts = sc.run_change_counts(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["counts"], out["ck3"])
         return counts, sc.run_latest_records(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["records"],
-                                             out["ck4"], golden_dir=out["golden"])
+                                             out["ck4"], golden_dir=out["golden"], compact_every=2)
 
     run_all()
     for name in files[half:]:
@@ -81,3 +81,10 @@ def test_keyed_table_replay_is_idempotent(spark, scratch_dir):
     table.write_batch(b1, 1, deleted=F.col("k") == "b")
     table.write_batch(b1, 1, deleted=F.col("k") == "b")  # replay of the same batch
     assert rows_of(table.current(spark)) == collections.Counter({("a", 10): 1, (None, 3): 1})
+    table.compact(spark, 1)
+    assert table.latest_snapshot(spark) == 1
+    b2 = spark.createDataFrame([("b", 5), (None, 0)], schema)
+    table.write_batch(b2, 2, deleted=F.col("k").isNull())
+    assert rows_of(table.current(spark)) == collections.Counter({("a", 10): 1, ("b", 5): 1})
+    table.compact(spark, 2)
+    assert rows_of(table.current(spark)) == collections.Counter({("a", 10): 1, ("b", 5): 1})
