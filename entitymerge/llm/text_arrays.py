@@ -58,7 +58,7 @@ for _b in range(256):
 _powers: list[np.ndarray] = []
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64, at least ``n`` of each."""
     if not _powers or len(_powers[0]) < n:
         size = max(n, BLOCK_BYTES + 1)
@@ -94,7 +94,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    power, inverse = _power_tables(len(data))
+    power, inverse = power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(folded * power[: len(data)], out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
