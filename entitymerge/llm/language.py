@@ -15,13 +15,13 @@ and a whole column of texts is scored by array look-ups.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entitymerge.llm.text_arrays import blocks
@@ -149,7 +149,7 @@ def code_lengths(model: LanguageModel, data: np.ndarray, at: np.ndarray) -> np.n
     return out
 
 
-def identify(documents: DataFrame, model: LanguageModel, *, keep: list[str | Column] = ("doc_id",)) -> DataFrame:
+def identify(documents: DataFrame, model: LanguageModel, *, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Predict the language of every whole ``text``.
 
     Returns the columns ``keep``, then ``lang_pred`` and ``score``: the
@@ -158,14 +158,15 @@ def identify(documents: DataFrame, model: LanguageModel, *, keep: list[str | Col
     ``und`` and 0.  Ties go to the first language in alphabetical order.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    rows = documents.select(*keep, F.col("text").alias("_text"))
-    kept = rows.columns[:-1]
+    kept = list(keep)
+    rows = documents.select(*kept, *(["text"] if "text" not in kept else []))
+    place = rows.columns.index("text")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
+            texts = batch.column(place)
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if model.languages:
                 for row, end, data, at in blocks(texts):
@@ -175,7 +176,7 @@ def identify(documents: DataFrame, model: LanguageModel, *, keep: list[str | Col
             letters = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False))
             best[~letters], score[~letters] = len(names) - 1, 0
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(names[best], pa.string()), pa.array(score)], [*kept, "lang_pred", "score"])
+                [*batch.columns[: len(kept)], pa.array(names[best], pa.string()), pa.array(score)], [*kept, "lang_pred", "score"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[: len(kept)])
     return rows.mapInArrow(predict, f"{fields}, lang_pred string, score double")

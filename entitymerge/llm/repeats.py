@@ -10,10 +10,11 @@ those are settled by counting.
 What remains is text around the edges of repeats.  The texts of all runs that
 share an anchor are dealt into two shards.  Each shard gets its sorted
 suffixes and their Burrows-Wheeler transform.  The two are merged without
-sorting suffixes again: starting from one shard after the other, the
-interleaving is refined by one more leading byte each round, by a stable sort
-on the transforms' symbols.  Blocks of suffixes that are still together after
-``length`` rounds are the repeated passages.
+sorting suffixes again: an interleaving by the first byte is refined round by
+round.  The transform leads from each suffix to the one a number of bytes
+later, whose block tells how the bytes after the known ones compare, so each
+round doubles the length of the compared prefixes.  Blocks of suffixes that
+are still together after ``length`` bytes are the repeated passages.
 
 An anchor with very many different runs is not gathered in one task; its
 passages are counted by their hashes.
@@ -107,9 +108,15 @@ def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = np.cumsum([len(t) + 1 for t in texts]) - 1
     rank = data.astype(np.int64) + len(texts)
     rank[ends] = np.arange(len(texts))
+    base = len(texts) + 256
     span = 1
+    while base ** (2 * span) < 1 << 62:  # whole words of bytes at once, as far as they fit a number
+        rank[:-span] = rank[:-span] * base**span + rank[span:]
+        rank[-span:] *= base**span
+        span *= 2
+    rank = np.unique(rank, return_inverse=True)[1]
     while True:
-        key = rank * (len(data) + 512)
+        key = rank * len(data)
         key[:-span] += rank[span:]
         order = np.argsort(key, kind="stable")
         new = np.ones(len(data), np.int64)
@@ -126,27 +133,44 @@ def transform(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(place == 0, 0, data[order - 1].astype(np.int16) + 1).astype(np.uint8), text, place
 
 
-def merge(first: np.ndarray, second: np.ndarray, texts: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the suffixes of two transforms by their first ``length`` symbols.
+def _interleave(keys: list[np.ndarray]) -> list[np.ndarray]:
+    """Number the different keys of two sorted arrays in their common order."""
+    both = np.concatenate(keys)
+    order = np.argsort(both, kind="stable")  # joins two sorted runs, which takes linear time
+    ordered = both[order]
+    number = np.zeros(len(both), np.int64)
+    number[order[1:]] = np.cumsum(ordered[1:] != ordered[:-1])
+    return np.split(number, [len(keys[0])])
+
 
-    Returns which shard each merged suffix is from, and the block of suffixes
-    with equal first symbols that it is in.  ``texts`` is the number of texts.
+def merge(transforms: list[np.ndarray], length: int) -> list[np.ndarray]:
+    """Interleave the sorted suffixes of two transforms by their first ``length`` bytes.
+
+    Returns for each suffix of each transform its block: suffixes of either
+    shard that begin with the same ``length`` bytes have the same one.  A
+    suffix that ends before is in a block of its own.
     """
-    shard = np.repeat(np.array([0, 1], np.uint8), [len(first), len(second)])
-    block = np.zeros(len(shard), np.int32)
-    symbol = np.empty(len(shard), np.uint8)
-    edge = np.ones(len(shard), bool)
-    for _ in range(length):
-        from_second = shard.view(bool)
-        symbol[~from_second], symbol[from_second] = first, second
-        order = np.argsort(symbol, kind="stable")
-        shard, block, led = shard[order], block[order], symbol[order]
-        edge[1:] = (led[1:] != led[:-1]) | (block[1:] != block[:-1])
-        edge[:texts] = True
-        block = np.cumsum(edge, dtype=np.int32)
-        if block[-1] == len(block):
-            break
-    return shard, block
+    steps = [[np.argsort(t, kind="stable")] for t in transforms]  # from a suffix to the one a byte later
+    texts = [int((t == 0).sum()) for t in transforms]
+    keys = [np.sort(t).astype(np.int64) + sum(texts) for t in transforms]
+    keys[0][: texts[0]] = np.arange(texts[0])
+    keys[1][: texts[1]] = np.arange(texts[0], sum(texts))
+    block, done = _interleave(keys), 1
+    while done < length:
+        ahead = min(done, length - done)
+        jumps = []
+        for own in steps:
+            jump = np.arange(len(own[0]))
+            for bit, step in enumerate(own):
+                if ahead >> bit & 1:
+                    jump = step[jump]
+            jumps.append(jump)
+        total = sum(map(len, block)) + 1
+        block = _interleave([b * total + b[j] for b, j in zip(block, jumps)])
+        done += ahead
+        for own in steps:
+            own.append(own[-1][own[-1]])
+    return block
 
 
 def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
@@ -156,12 +180,11 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     parts = [transform([texts[k] for k in s]) for s in shards if s]
     if len(parts) == 1:
         parts.append(tuple(np.zeros(0, a.dtype) for a in parts[0]))
-    shard, block = merge(parts[0][0], parts[1][0], len(texts), length)
-    size = np.bincount(block)
+    block = merge([p[0] for p in parts], length)
+    size = np.bincount(np.concatenate(block))
     out = [np.zeros(max(0, len(t) - length + 1), bool) for t in texts]
-    found = size[block] > 1
     for k, (_, text, place) in enumerate(parts):
-        again = found[shard == k]
+        again = size[block[k]] > 1
         for t, p in zip(text[again].tolist(), place[again].tolist()):
             out[shards[k][t]][p] = True
     return out
