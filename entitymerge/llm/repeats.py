@@ -35,7 +35,7 @@ from entitymerge.llm.text_arrays import power_tables, blocks, mix, utf8
 LENGTH = 200
 GRAM = 32
 #: Different runs of one anchor that a task merges; more are counted by hash.
-MERGED_RUNS = 1000
+MERGED_RUNS = 5000
 _SEGMENT = 1 << 22
 _CHUNK = 1 << 18
 
