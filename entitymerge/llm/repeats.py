@@ -241,11 +241,16 @@ def _cut(length: int, passages: bool):
     return cut
 
 
+def _keyed_texts(documents: DataFrame, key: str) -> DataFrame:
+    """The side of every join with whole texts; as it is always the same, Spark shuffles it once."""
+    return documents.select(F.col(key).alias("doc"), "text").where("doc IS NOT NULL")
+
+
 def repeated_spans(documents: DataFrame, *, key: str = "doc_id", length: int = LENGTH) -> DataFrame:
     """Spans of bytes covered by repeated passages: ``doc``, ``low`` and ``high`` (may overlap)."""
-    docs = documents.select(F.col(key).alias("doc"), "text").where(F.octet_length("text") >= length)
+    docs = _keyed_texts(documents, key)
     kind = docs.schema[0].dataType.simpleString()
-    runs = docs.mapInArrow(_runs(length), f"doc {kind}, start long, n int, anchor long, whole long")
+    runs = docs.where(F.octet_length("text") >= length).mapInArrow(_runs(length), f"doc {kind}, start long, n int, anchor long, whole long")
     anchors = runs.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("seen"), (F.min("whole") == F.max("whole")).alias("alike")).where("seen > 1").select("anchor", "alike")
     shared = runs.join(anchors, "anchor").persist()
@@ -295,10 +300,11 @@ def remove_repeats(documents: DataFrame, *, key: str = "doc_id", length: int = L
     Returns ``key``, ``n_bytes``, ``removed`` (maximal spans ``low`` to
     ``high`` of bytes) and ``kept`` (the remaining bytes, which need not be
     valid UTF-8 at the cuts).  Passages lie within one text; two places in
-    one text count, and all copies go.  A null text is empty.  Keys are unique.
+    one text count, and all copies go.  A null text is empty.  Keys are unique;
+    rows without a key are left out.
     """
     spans = repeated_spans(documents, key=key, length=length)
     by_doc = spans.groupBy("doc").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    rows = documents.select(F.col(key).alias("doc"), "text").join(by_doc, "doc", "left")
+    rows = _keyed_texts(documents, key).join(by_doc, "doc", "left")
     kind = rows.schema[0].dataType.simpleString()
     return rows.mapInArrow(_keep, f"doc {kind}, n_bytes long, removed array<struct<low:long,high:long>>, kept binary").withColumnRenamed("doc", key)
