@@ -126,7 +126,7 @@ def near_duplicates(vectors: DataFrame, *, key: str = "vec_id", vector: str = "e
 
     met = distinct.mapInArrow(_filters, "group long, id long")
     short = distinct.mapInArrow(_short_forms, "id long, weight long, payload binary")
-    loose = classes(links_in_groups(met, short, _similar_short(least - 0.03)))
+    loose = classes(links_in_groups(met, short, _similar_short(least - 0.03), tile_rows=512))
     exact = copies.select(F.col("first").alias("id"), F.col("copies").alias("weight"), F.col("_v").alias("payload"))
     links = link_summary(links_in_groups(class_members(loose), exact, _similar(least)))
 

@@ -164,7 +164,7 @@ def similar_documents(
 
     met = distinct.mapInArrow(_leaves(runs_for(recall), threshold), "group long, id long").distinct()
     short = distinct.mapInArrow(_short_forms, "id long, weight long, payload binary")
-    loose = classes(links_in_groups(met, short, _similar_short(threshold - 0.2)))
+    loose = classes(links_in_groups(met, short, _similar_short(threshold - 0.2), tile_rows=512))
     members = class_members(loose)
     weights = copies.select(F.col("first").alias("id"), F.col("copies").alias("weight")).join(members.select("id"), "id", "left_semi")
     sets = docs.join(weights, "id").select("id", "text", "weight").mapInArrow(_shingle_sets(width), "id long, weight long, payload array<long>")

@@ -86,7 +86,7 @@ def links_in_groups(members: DataFrame, rows: DataFrame, similar: Similar, *, ti
     task holds a whole group.
 
     Returns for each tile the rows with links: ``id``, ``links`` (weight of
-    the rows linked to it in this tile) and ``other``, a row connected to it.
+    the rows linked to it in this tile) and ``other``, the smallest row that it is connected to there.
     Sums of ``links`` count every pair of a group once; (``id``, ``other``)
     connect exactly what the links connect.
     """
@@ -96,7 +96,7 @@ def links_in_groups(members: DataFrame, rows: DataFrame, similar: Similar, *, ti
         "group", "id", F.pmod(F.xxhash64("id", "group"), blocks).cast("int").alias("block"), blocks.alias("_blocks"))
     tiles = dealt.join(rows, "id").withColumn("_with", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
         "group", F.least("block", "_with").alias("low"), F.greatest("block", "_with").alias("high"), "block", "id", "weight", "payload")
-    return tiles.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high").mapInArrow(
+    return tiles.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "id").mapInArrow(
         _tiles(similar), "id long, other long, links long")
 
 
