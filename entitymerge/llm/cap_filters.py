@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from entitymerge.llm.components import class_members, classes, link_summary, links_in_groups
 
-PARTS, WORDS, CODES = 3, 36, 4
+PARTS, WORDS, CODES = 3, 24, 12
 #: Least score of a vector with a direction, in standard deviations over random directions.
-CAP = 3.3
+CAP = 3.2
 
 
 @lru_cache(maxsize=64)
