@@ -23,12 +23,7 @@ from pyspark.sql import functions as F
 from entitymerge.functions.resolve import first_non_empty, is_empty, pick
 from entitymerge.functions.similarity import similarity
 from entitymerge.functions.text import normalize_domain, normalize_key
-from entitymerge.operators.linkage import (
-    LINK_CANDIDATES_SQL,
-    LINK_CANDIDATES_WITH_PRESENCE_SQL,
-    STRICT_LINK_SQL,
-    weighted_candidates,
-)
+from entitymerge.operators.linkage import weighted_candidates
 
 GOLDEN_COLUMNS = ("domain", "region_name", "country_name", "city", "address", "phone", "company_name", "category")
 
@@ -225,9 +220,12 @@ def strict_golden_records(strict_wide: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL reads linked rows from a table, so that it checks the merge rules alone.
+LINKED_SQL = "SELECT * FROM linked_candidates"
+
 # Reference SQL (DuckDB) for the merged records over views listing, social
 # and website.
-GOLDEN_RECORDS_SQL = "WITH c AS (" + LINK_CANDIDATES_SQL + """)
+GOLDEN_RECORDS_SQL = "WITH c AS (" + LINKED_SQL + """)
 SELECT DISTINCT domain,
   CASE WHEN fb_region_name IS NOT NULL AND fb_region_name <> '' THEN fb_region_name
        WHEN gg_region_name IS NOT NULL AND gg_region_name <> '' THEN gg_region_name ELSE '' END AS region_name,
@@ -259,20 +257,20 @@ _MERGED_ROW_SQL = """
 """
 
 # The pick rule reproduces the first-non-empty rules row by row.
-RESOLVE_CONFLICTS_SQL = "WITH c AS (" + LINK_CANDIDATES_SQL + ") SELECT " + _MERGED_ROW_SQL + " FROM c"
+RESOLVE_CONFLICTS_SQL = "WITH c AS (" + LINKED_SQL + ") SELECT " + _MERGED_ROW_SQL + " FROM c"
 
 CATEGORY_LIST_SQL = (
-    "WITH c AS (" + LINK_CANDIDATES_SQL + ") SELECT domain, country_name, city, "
+    "WITH c AS (" + LINKED_SQL + ") SELECT domain, country_name, city, "
     "COALESCE(gg_name, fb_name, wb_name) AS company_name, concat_ws('/', gg_category, fb_categories, wb_category) AS category_list FROM c"
 )
 
 MATCH_CLASS_COUNTS_SQL = (
-    "WITH c AS (" + LINK_CANDIDATES_WITH_PRESENCE_SQL + ") SELECT "
+    "WITH c AS (" + LINKED_SQL + ") SELECT "
     "(CASE WHEN g_present THEN 'G' ELSE '' END) || (CASE WHEN f_present THEN 'F' ELSE '' END) || "
     "(CASE WHEN w_present THEN 'W' ELSE '' END) AS match_class, count(*) AS candidates FROM c GROUP BY 1"
 )
 
-STRICT_GOLDEN_RECORDS_SQL = "WITH s AS (" + STRICT_LINK_SQL + """)
+STRICT_GOLDEN_RECORDS_SQL = "WITH s AS (" + "SELECT * FROM strict_links" + """)
 SELECT COALESCE(domain, f_domain, w_root_domain) AS domain,
   CASE WHEN f_region_name IS NOT NULL AND f_region_name <> '' THEN f_region_name
        WHEN region_name IS NOT NULL AND region_name <> '' THEN region_name ELSE '' END AS region_name,
@@ -294,7 +292,7 @@ def _fullness_sql(cols):
 
 
 COMPLETENESS_MERGE_SQL = (
-    "WITH c AS (" + LINK_CANDIDATES_WITH_PRESENCE_SQL + "), f AS (SELECT *, "
+    "WITH c AS (" + LINKED_SQL + "), f AS (SELECT *, "
     "CASE WHEN g_present THEN " + _fullness_sql(["gg_name", "gg_address", "gg_phone", "gg_category", "gg_region_name", "gg_city"]) + " ELSE -1 END AS gf, "
     "CASE WHEN f_present THEN " + _fullness_sql(["fb_name", "fb_address", "fb_phone", "fb_categories", "fb_region_name", "fb_city"]) + " ELSE -1 END AS ff, "
     "CASE WHEN w_present THEN " + _fullness_sql(["wb_name", "wb_phone", "wb_category", "wb_main_region", "wb_city"]) + " ELSE -1 END AS wf FROM c), "
@@ -342,7 +340,7 @@ def _first_tag_sql(pairs):
 
 
 FIELD_PROVENANCE_SQL = (
-    "WITH c AS (" + LINK_CANDIDATES_SQL + ") SELECT DISTINCT " + _MERGED_ROW_SQL + ", "
+    "WITH c AS (" + LINKED_SQL + ") SELECT DISTINCT " + _MERGED_ROW_SQL + ", "
     + _first_tag_sql([("FB", "fb_region_name"), ("GG", "gg_region_name")]) + " AS region_source, "
     + _first_tag_sql([("GG", "gg_address"), ("FB", "fb_address")]) + " AS address_source, "
     + _first_tag_sql([("GG", "gg_phone"), ("FB", "fb_phone"), ("WB", "wb_phone")]) + " AS phone_source, "
@@ -372,19 +370,3 @@ def normalize_link_keys(listing: DataFrame, social: DataFrame, website: DataFram
 def normalized_golden_records(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:
     """Merged records after normalising the link keys of every source."""
     return golden_records(*normalize_link_keys(listing, social, website))
-
-
-_NORM_DOMAIN = "nullif(rtrim(regexp_replace(regexp_replace(lower(trim({c})), '^https?://', ''), '^www\\.', ''), '/'), '')"
-_NORM_KEY = "nullif(lower(trim({c})), '')"
-
-NORMALIZED_GOLDEN_RECORDS_SQL = (
-    "WITH listing AS (SELECT * REPLACE (" + _NORM_DOMAIN.format(c="domain") + " AS domain, "
-    + _NORM_KEY.format(c="city") + " AS city, " + _NORM_KEY.format(c="country_name") + " AS country_name, "
-    + _NORM_KEY.format(c="country_code") + " AS country_code) FROM main.listing), "
-    "social AS (SELECT * REPLACE (" + _NORM_DOMAIN.format(c="domain") + " AS domain, "
-    + _NORM_KEY.format(c="city") + " AS city, " + _NORM_KEY.format(c="country_name") + " AS country_name, "
-    + _NORM_KEY.format(c="country_code") + " AS country_code) FROM main.social), "
-    "website AS (SELECT * REPLACE (" + _NORM_DOMAIN.format(c="root_domain") + " AS root_domain, "
-    + _NORM_KEY.format(c="main_city") + " AS main_city, " + _NORM_KEY.format(c="main_country") + " AS main_country) FROM main.website) "
-    "SELECT * FROM (" + GOLDEN_RECORDS_SQL + ")"
-)

@@ -26,17 +26,17 @@ def _unpivot(df: DataFrame, spec: SourceSpec) -> DataFrame:
 def null_profile(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:
     """Per (source, column): rows, NULLs, '' values, blank and padded values, distinct values."""
     cells = _unpivot(listing, LISTING).unionByName(_unpivot(social, SOCIAL)).unionByName(_unpivot(website, WEBSITE))
-    per_value = cells.groupBy("source", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
-    blank = v.isNotNull() & (v != "") & v.rlike(r"^\s+$")
-    padded = v.isNotNull() & (v != "") & ~v.rlike(r"^\s+$") & v.rlike(r"^\s|\s$")
+    kind = (
+        F.when(v.isNull(), "nulls").when(v == "", "empties").when(v.rlike(r"^\s+$"), "blanks")
+        .when(v.rlike(r"^\s|\s$"), "padded").otherwise("present")
+    )
+    # Values can be long texts, so they are told apart by their hashes.
+    per_value = cells.groupBy("source", "column_name", kind.alias("kind"), F.sha2("value", 256).alias("hash")).agg(F.count(F.lit(1)).alias("n"))
     out = per_value.groupBy("source", "column_name").agg(
         F.sum("n").alias("total_rows"),
-        F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(v == "", F.col("n")).otherwise(0)).alias("empties"),
-        F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("blanks"),
-        F.sum(F.when(padded, F.col("n")).otherwise(0)).alias("padded"),
-        F.count(v).alias("distinct_values"),
+        *[F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(k) for k in ("nulls", "empties", "blanks", "padded")],
+        F.count("hash").alias("distinct_values"),
     )
     return out.select("source", "column_name", *[F.col(c).cast("bigint") for c in
                                                    ("total_rows", "nulls", "empties", "blanks", "padded", "distinct_values")])

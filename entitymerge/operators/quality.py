@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from entitymerge.functions.similarity import token_sort
 from entitymerge.operators.dimensions import COMPANIES_SQL, COMPANY_COLUMNS, companies
-from entitymerge.operators.linkage import LINK_CANDIDATES_SQL
-from entitymerge.operators.merge import GOLDEN_RECORDS_SQL
+from entitymerge.operators.merge import GOLDEN_RECORDS_SQL, LINKED_SQL
 
 TAGS = (("gg", "GG"), ("fb", "FB"), ("wb", "WB"))
 # Ordered source pairs (x, y) for "x minus y" differences.
@@ -138,7 +137,7 @@ RECONCILIATION_SQL = (
 NAME_RECHECK_SQL = (
     "WITH c AS (" + COMPANIES_SQL + "), "
     "a AS (SELECT domain, COALESCE(gg_name, fb_name, wb_name) AS company_name, "
-    "COALESCE(gg_city, fb_city, wb_city) AS city FROM (" + LINK_CANDIDATES_SQL + ")) "
+    "COALESCE(gg_city, fb_city, wb_city) AS city FROM (" + LINKED_SQL + ")) "
     "SELECT count(*) AS low_score_rows FROM c LEFT JOIN a "
     "ON a.domain = c.domain AND a.company_name = c.name AND a.city = c.city "
     "WHERE a.domain IS NULL OR regexp_replace(c.name, '[^\\p{L}\\p{Nd}_]', '', 'g') = ''"

@@ -1,81 +1,34 @@
-"""Cheap approximate answers that stay cheap at any scale.
+"""Distinct and heavy domains, and arrival lags.
 
-* Distinct domains per country use HyperLogLog++ (``approx_count_distinct``)
-  at 1% relative standard deviation: a few kilobytes of state per group,
-  merged across tasks, instead of shuffling every distinct domain.
-* Heavy domains are found with per-partition Misra-Gries summaries of at
-  most ``k`` counters (Misra and Gries 1982; mergeable as in Agarwal et al.
-  2012): memory per task is bounded by ``k`` whatever the number of distinct
-  domains, at most ``k`` items per task are shuffled, and the summed counts
-  underestimate each item by at most ``N / (k + 1)`` in total.
-* Lag quantiles use Greenwald-Khanna style ``percentile_approx`` with a
-  rank error of ``1 / accuracy``.
+Domains are counted exactly: both counts combine inside each task before
+anything is shuffled, and small countries leave no room for an estimate.  Lag
+quantiles use ``percentile_approx`` with a rank error of ``1 / accuracy``.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from entitymerge.functions.text import normalize_domain
 
 
-def approx_distinct_domains(listing: DataFrame, social: DataFrame, website: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct normalised domains per country across the three sources."""
+def approx_distinct_domains(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:
+    """Distinct normalised domains per country across the three sources."""
     pairs = (
         listing.select(normalize_domain("domain").alias("domain"), "country_name")
         .unionByName(social.select(normalize_domain("domain").alias("domain"), "country_name"))
         .unionByName(website.select(normalize_domain("root_domain").alias("domain"), F.col("main_country").alias("country_name")))
         .where(F.col("domain").isNotNull())
     )
-    return pairs.groupBy("country_name").agg(F.approx_count_distinct("domain", rsd).cast("double").alias("est_domains"))
+    return pairs.distinct().groupBy("country_name").agg(F.count(F.lit(1)).cast("double").alias("est_domains"))
 
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("domain", T.StringType(), True),
-    T.StructField("cnt", T.LongType(), False),
-])
-
-
-def _misra_gries(counts: dict, k: int) -> dict:
-    """Reduce a counter to at most ``k`` entries, subtracting the (k+1)-th count."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {d: c - cut for d, c in counts.items() if c > cut}
-
-
-def _frequent_items(k: int):
-    """Per-partition summary of at most ``k`` (domain, count) pairs."""
-    def summarise(batches):
-        counts: dict = {}
-        for pdf in batches:
-            vc = pdf["domain"].dropna().value_counts()
-            for d, c in zip(vc.index, vc.to_numpy().tolist()):
-                counts[d] = counts.get(d, 0) + int(c)
-            counts = _misra_gries(counts, k)
-        yield pd.DataFrame(list(counts.items()), columns=["domain", "cnt"])
-    return summarise
-
-
-def approx_top_domains(listing: DataFrame, min_share: float = 0.0075, k: int = 20_000) -> DataFrame:
-    """Listing domains holding a large share of rows, with estimated counts.
-
-    With the defaults every domain holding at least 1% of rows is reported,
-    none below 0.5%, and each estimate is within ``N / (k + 1)`` (0.005% of
-    all rows) of the truth.
-    """
-    # Row count from Parquet metadata: no data pass.
-    total = listing.count()
-    summary = listing.select("domain").mapInPandas(_frequent_items(k), _SUMMARY_SCHEMA)
-    merged = summary.groupBy("domain").agg(F.sum("cnt").alias("cnt"))
-    out = merged.where(F.col("cnt") >= F.lit(min_share * total))
-    return out.select(
-        "domain", F.col("cnt").cast("double").alias("est_rows"),
-        (F.col("cnt") / F.lit(float(max(total, 1)))).cast("double").alias("share"),
-    )
+def approx_top_domains(listing: DataFrame, min_share: float = 0.0075) -> DataFrame:
+    """Listing domains that hold at least ``min_share`` of all rows, with their counts."""
+    total = max(listing.count(), 1)  # from Parquet metadata, without a data pass
+    counts = listing.where(F.col("domain").isNotNull()).groupBy("domain").agg(F.count(F.lit(1)).cast("double").alias("est_rows"))
+    return counts.where(F.col("est_rows") >= min_share * total).select("domain", "est_rows", (F.col("est_rows") / total).alias("share"))
 
 
 def arrival_lag_quantiles(changes: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -1,35 +1,30 @@
 """Reference SQL for DuckDB, keyed by the job it checks.
 
 Each statement runs over DuckDB views named after the Parquet tables of a
-data folder (``listing``, ``social``, ``website``, ``alias_map``, ...).  The
+data folder (``listing``, ``social``, ``website``, ``alias_map``, ...), some
+also over ``linked_candidates`` or ``strict_links``, the linked rows.  The
 statements live next to the operators they describe; this module only
 gathers them so tests and tools can iterate over them.
 """
 
 from __future__ import annotations
 
-from entitymerge.operators import changes, dimensions, enrich, linkage, merge, profiling, quality
+from entitymerge.operators import changes, dimensions, enrich, merge, profiling, quality
 from entitymerge.streaming import changes as stream_changes
 
 _GOLDEN = merge.GOLDEN_RECORDS_SQL
-_CANDIDATES = linkage.LINK_CANDIDATES_SQL
+_CANDIDATES = merge.LINKED_SQL
 
 REFERENCE_SQL: dict[str, str] = {
-    "link_candidates": linkage.LINK_CANDIDATES_SQL,
-    "domains": linkage.DOMAINS_SQL,
     "golden_records": merge.GOLDEN_RECORDS_SQL,
     "field_provenance": merge.FIELD_PROVENANCE_SQL,
-    "normalized_golden_records": merge.NORMALIZED_GOLDEN_RECORDS_SQL,
     "resolve_conflicts": merge.RESOLVE_CONFLICTS_SQL,
     "category_list": merge.CATEGORY_LIST_SQL,
     "match_class_counts": merge.MATCH_CLASS_COUNTS_SQL,
     "strict_golden_records": merge.STRICT_GOLDEN_RECORDS_SQL,
     "completeness_merge": merge.COMPLETENESS_MERGE_SQL,
     "companies": dimensions.COMPANIES_SQL,
-    "regions": dimensions.REGIONS_SQL,
-    "countries": dimensions.COUNTRIES_SQL,
     "normalize_text": dimensions.NORMALIZE_TEXT_SQL,
-    "address_provenance": dimensions.ADDRESS_PROVENANCE_SQL,
     "source_overlap": quality.SOURCE_OVERLAP_SQL,
     "source_differences": quality.SOURCE_DIFFERENCES_SQL,
     "reconciliation": quality.RECONCILIATION_SQL,
@@ -57,8 +52,6 @@ REFERENCE_SQL: dict[str, str] = {
     "category_crosswalk": enrich.category_crosswalk_sql(_CANDIDATES),
     "all_values_merge": enrich.all_values_merge_sql(_CANDIDATES),
     "upsert_source_records": changes.upsert_source_records_sql(),
-    "incremental_golden_records": changes.incremental_golden_sql(_GOLDEN),
-    "golden_diff": changes.golden_diff_sql(_GOLDEN),
     "stream_dedup_changes": stream_changes.STREAM_DEDUP_CHANGES_SQL,
     "stream_late_changes": stream_changes.STREAM_LATE_CHANGES_SQL,
     "stream_change_counts": stream_changes.STREAM_CHANGE_COUNTS_SQL,

@@ -63,6 +63,8 @@ def write_table(
         raise ValueError("single_file and partition_by exclude each other")
     if single_file:
         df = df.repartition(1)
+    if partition_by:  # else each task writes a file for every partition value it holds
+        df = df.hint("rebalance", *partition_by)
     writer = _csv_writer(df) if fmt == "csv" else df.write
     writer = writer.mode("overwrite")
     if partition_by:

@@ -24,7 +24,6 @@ from entitymerge.functions.resolve import first_non_empty
 from entitymerge.functions.text import blank_to_null
 from entitymerge.operators.changes import KEY, winning_changes
 from entitymerge.session import new_work_dir
-from entitymerge.streaming.keyed_table import KeyedTable
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType(), True),
@@ -181,70 +180,61 @@ def open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
         F.col("key.source").alias("source"), F.col("key.op").alias("op"), F.col("value.count").cast("bigint").alias("changes"))
 
 
-def golden_for_groups(records: DataFrame) -> DataFrame:
-    """Merged record per (domain, country_name, city) from live source records."""
-    def by(src, c):
-        return F.max(F.when(F.col("source") == src, F.col(c)))
+def latest_per_source(changes: DataFrame) -> DataFrame:
+    """Merged record of each (domain, country_name, city) from the latest change of each source.
 
-    agg = records.groupBy(*GOLDEN_KEY).agg(
-        *[by(s, c).alias(f"{s}_{c}") for s in ("GG", "FB", "WB") for c in ("name", "address", "phone", "category", "region_name")],
-        F.array_sort(F.collect_set("source")).alias("sources"),
-    )
-    return agg.select(
+    A streaming aggregation whose state is one change for each source and
+    location.  ``deleted`` marks locations that no source has any more.
+    """
+    tags = ("GG", "FB", "WB")
+    change = F.struct("observed_at", "change_id", "op", "name", "address", "phone", "category", "region_name")
+    latest = changes.groupBy(*GOLDEN_KEY).agg(*[F.max(F.when(F.col("source") == s, change)).alias(s) for s in tags])
+    fields = ("name", "address", "phone", "category", "region_name")
+    live = latest.select(*GOLDEN_KEY, *[F.when(F.col(s)["op"] == "upsert", F.col(s)[c]).alias(f"{s}_{c}") for s in tags for c in fields],
+                         F.array_sort(F.array_compact(F.array(*[F.when(F.col(s)["op"] == "upsert", s) for s in tags]))).alias("sources"))
+    return live.select(
         *GOLDEN_KEY,
         blank_to_null(first_non_empty("GG_name", "FB_name", "WB_name")).alias("company_name"),
         blank_to_null(first_non_empty("GG_address", "FB_address")).alias("address"),
         blank_to_null(first_non_empty("GG_phone", "FB_phone", "WB_phone")).alias("phone"),
         blank_to_null(first_non_empty("GG_category", "FB_category", "WB_category")).alias("category"),
         blank_to_null(first_non_empty("FB_region_name", "GG_region_name")).alias("region_name"),
-        "sources",
+        "sources", (F.size("sources") == 0).alias("deleted"),
     )
 
 
-def run_latest_records(spark: SparkSession, changes: DataFrame, records_dir: str, checkpoint_dir: str,
-                       golden_dir: str | None = None, compact_every: int = 20) -> tuple[KeyedTable, KeyedTable | None]:
-    """Maintain the current source records (and optionally the merged records).
+def _run_updates(spark: SparkSession, rows: DataFrame, key: list[str], schema: T.StructType, output_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Append every changed row with its batch number; return the newest row of each key that is not deleted.
 
-    The per-key winner is a streaming ``max`` aggregation in update mode;
-    each batch upserts its changed keys into the records table, deleting keys
-    whose winner is a delete.  With ``golden_dir``, the groups touched by the
-    batch are re-merged from the live records and upserted as well, deleting
-    groups that no longer have a live record.  Every ``compact_every``
-    batches both tables write a snapshot, which bounds later reads.
+    A batch that runs again after a failure appends the same rows again,
+    which does not change the newest row.
     """
-    winners = winning_changes(changes)
-    records = KeyedTable(records_dir, list(KEY), RECORD_SCHEMA)
-    golden = KeyedTable(golden_dir, GOLDEN_KEY, GOLDEN_SCHEMA) if golden_dir else None
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        records.write_batch(batch, batch_id, deleted=F.col("op") == "delete")
-        if golden is not None:
-            # Read the keys back from the folder just written rather than
-            # recomputing the micro-batch.
-            touched = records.batch_rows(batch.sparkSession, batch_id).select(*GOLDEN_KEY).distinct()
-            live = records.current(batch.sparkSession, only=touched)
-            merged = golden_for_groups(live)
-            mk = [F.col(k).alias(f"__m_{k}") for k in GOLDEN_KEY]
-            m = merged.select("*", *mk)
-            cond2 = None
-            for k in GOLDEN_KEY:
-                c = touched[k].eqNullSafe(m[f"__m_{k}"])
-                cond2 = c if cond2 is None else cond2 & c
-            gone = touched.join(m, cond2, "left_anti").select(
-                *GOLDEN_KEY, *[F.lit(None).cast(f.dataType).alias(f.name) for f in GOLDEN_SCHEMA.fields if f.name not in GOLDEN_KEY])
-            rows = merged.withColumn("__del", F.lit(False)).unionByName(gone.withColumn("__del", F.lit(True)))
-            golden.write_batch(rows, batch_id, deleted=F.col("__del"))
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            records.compact(batch.sparkSession, batch_id)
-            if golden is not None:
-                golden.compact(batch.sparkSession, batch_id)
-
-    _run(winners.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(apply))
-    return records, golden
+    stored = T.StructType([*schema.fields, T.StructField("deleted", T.BooleanType()), T.StructField("batch", T.LongType())])
+    spark.createDataFrame([], stored).write.mode("append").parquet(output_dir)
+
+    def store(batch: DataFrame, number: int) -> None:
+        batch.select(*schema.names, "deleted", F.lit(number).cast("long").alias("batch")).write.mode("append").parquet(output_dir)
+
+    _run(rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(store))
+    rest = [c for c in stored.names if c not in key]
+    newest = spark.read.schema(stored).parquet(output_dir).groupBy(*key).agg(F.max_by(F.struct(*rest), "batch").alias("row"))
+    return newest.select(*key, "row.*").where("NOT deleted").select(*schema.names)
+
+
+def run_latest_records(spark: SparkSession, changes: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Maintain the current source records; return them."""
+    winners = winning_changes(changes).withColumn("deleted", F.col("op") == "delete")
+    return _run_updates(spark, winners, list(KEY), RECORD_SCHEMA, output_dir, checkpoint_dir)
+
+
+def run_golden_upsert(spark: SparkSession, changes: DataFrame, output_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Maintain the merged records; return them."""
+    return _run_updates(spark, latest_per_source(changes), GOLDEN_KEY, GOLDEN_SCHEMA, output_dir, checkpoint_dir)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return change_stream(spark, data_dir, "record_changes.parquet")
+    # As a pattern the path may be one file or a folder of files.
+    return change_stream(spark, os.path.join(data_dir, "record_changes.parque[t]"))
 
 
 def stream_dedup_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -272,17 +262,14 @@ def stream_latest_records(spark: SparkSession, data_dir: str, output_dir: str |
                           checkpoint_dir: str | None = None) -> DataFrame:
     """Current state of every source record."""
     out, ck = _locations(spark, "latest-records", output_dir, checkpoint_dir)
-    records, _ = run_latest_records(spark, _feed(spark, data_dir), out, ck)
-    return records.current(spark)
+    return run_latest_records(spark, _feed(spark, data_dir), out, ck)
 
 
 def stream_golden_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                          checkpoint_dir: str | None = None) -> DataFrame:
     """Merged records kept up to date from the feed."""
     out, ck = _locations(spark, "golden-upsert", output_dir, checkpoint_dir)
-    _, golden = run_latest_records(spark, _feed(spark, data_dir), os.path.join(out, "records"), ck,
-                                   golden_dir=os.path.join(out, "golden"))
-    return golden.current(spark)
+    return run_golden_upsert(spark, _feed(spark, data_dir), out, ck)
 
 
 # Reference SQL (DuckDB) of the final results, over view record_changes.

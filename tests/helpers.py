@@ -11,6 +11,8 @@ from decimal import Decimal
 
 import duckdb
 
+from tests.links import add_links
+
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per Parquet table of ``data_dir``."""
@@ -19,6 +21,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     for path in glob.glob(os.path.join(data_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    add_links(con)
     return con
 
 

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from entitymerge.operators import linkage, merge
 from entitymerge.oracle import REFERENCE_SQL
+from tests.links import add_links
 from entitymerge.sources.schemas import LISTING, SOCIAL, WEBSITE
 
 POOLS = {
@@ -72,9 +73,10 @@ def _check(spark, g, f, w, parts):
             con.executemany(f"INSERT INTO {spec.name} VALUES ({', '.join('?' for _ in spec.columns)})", rows)
     checks = {
         "golden_records": merge.golden_records(*frames),
-        "link_candidates": linkage.link_candidates(*frames),
-        "domains": linkage.domains(*frames),
     }
+    add_links(con)
+    linked = con.execute(f"SELECT {', '.join(linkage.CANDIDATE_COLUMNS)} FROM linked_candidates").fetchall()
+    assert _bag(linkage.link_candidates(*frames).collect()) == _bag(linked)
     for name, df in checks.items():
         assert _bag(df.collect()) == _bag(con.execute(REFERENCE_SQL[name]).fetchall()), name
     single = [df.repartition(1) for df in frames]

@@ -7,12 +7,13 @@ import os
 
 import pytest
 
-from entitymerge.operators.linkage import LINK_CANDIDATES_SQL, STRICT_LINK_SQL
+from entitymerge.operators.linkage import CANDIDATE_COLUMNS
 from entitymerge.operators.merge import REVIEW_PAIRS, SCORE_PAIRS
 from entitymerge.plans.registry import JOBS
 from tests.helpers import duckdb_over, rows_of
 from tests.test_similarity import score_brute
 
+LINKS = f"SELECT {', '.join(CANDIDATE_COLUMNS)} FROM linked_candidates"
 FOLDERS = ["sf0.001", "odd"]
 
 
@@ -31,7 +32,7 @@ def folder(request, data_root):
 
 
 def _scored_candidates(con):
-    rows = _dicts(con, LINK_CANDIDATES_SQL)
+    rows = _dicts(con, LINKS)
     for r in rows:
         for name, a, b in SCORE_PAIRS:
             r[name] = score_brute(r[a], r[b])
@@ -67,7 +68,7 @@ def test_conflict_rates_and_review(spark, folder):
 def test_strict_link_scores(spark, folder):
     con = duckdb_over(folder)
     want = collections.Counter()
-    for r in _dicts(con, STRICT_LINK_SQL):
+    for r in _dicts(con, "SELECT * FROM strict_links"):
         sc = {
             "gg_fb_address_ratio": score_brute(r["address"], r["f_address"]),
             "gg_fb_region_ratio": score_brute(r["region_name"], r["f_region_name"]),
@@ -111,7 +112,7 @@ def test_similarity_scores_and_sql_functions(spark, folder):
 
 
 def test_cross_source_name_agreement(spark, folder):
-    rows = _dicts(duckdb_over(folder), LINK_CANDIDATES_SQL)
+    rows = _dicts(duckdb_over(folder), LINKS)
     want = {}
     for pair, a, b in (("gg_fb", "gg_name", "fb_name"), ("gg_wb", "gg_name", "wb_name"), ("fb_wb", "fb_name", "wb_name")):
         c = e = cf = fz = d = 0

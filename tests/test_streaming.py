@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import collections
 import glob
 import os
 
@@ -41,27 +40,27 @@ def test_restart_gives_same_results_as_one_run(spark, data_root, scratch_dir, fo
     half = len(files) // 2
     for name in files[:half]:
         os.link(os.path.join(landing_dir, name), os.path.join(staged, name))
-    out = {k: os.path.join(scratch_dir, k) for k in ("dedup", "late", "counts", "records", "golden", "ck1", "ck2", "ck3", "ck4")}
+    out = {k: os.path.join(scratch_dir, k) for k in ("dedup", "late", "counts", "records", "golden", "ck1", "ck2", "ck3", "ck4", "ck5")}
 
     def run_all():
         stream = sc.change_stream(spark, staged, max_files_per_trigger=1)
         sc.run_dedup(spark, stream, out["dedup"], out["ck1"])
         sc.run_late_quarantine(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["late"], out["ck2"])
         counts = sc.run_change_counts(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["counts"], out["ck3"])
-        return counts, sc.run_latest_records(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["records"],
-                                             out["ck4"], golden_dir=out["golden"], compact_every=2)
+        records = sc.run_latest_records(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["records"], out["ck4"])
+        return counts, records, sc.run_golden_upsert(spark, sc.change_stream(spark, staged, max_files_per_trigger=1), out["golden"], out["ck5"])
 
     run_all()
     for name in files[half:]:
         os.link(os.path.join(landing_dir, name), os.path.join(staged, name))
-    counts, (records, golden) = run_all()
+    counts, records, golden = run_all()
 
     dedup = spark.read.schema(sc.CHANGE_SCHEMA).parquet(out["dedup"])
     assert rows_of(dedup) == sql_rows(con, sc.STREAM_DEDUP_CHANGES_SQL)
     late = spark.read.parquet(out["late"])
     assert rows_of(late.select(*[f.name for f in sc.CHANGE_SCHEMA.fields], "lag_seconds")) == sql_rows(con, sc.STREAM_LATE_CHANGES_SQL)
-    assert rows_of(records.current(spark)) == sql_rows(con, sc.STREAM_LATEST_RECORDS_SQL)
-    assert rows_of(golden.current(spark)) == sql_rows(con, sc.STREAM_GOLDEN_UPSERT_SQL)
+    assert rows_of(records) == sql_rows(con, sc.STREAM_LATEST_RECORDS_SQL)
+    assert rows_of(golden) == sql_rows(con, sc.STREAM_GOLDEN_UPSERT_SQL)
     if folder == "sf0.001":
         # Only this feed's rows are in arrival order, so no on-time change falls behind the watermark.
         assert rows_of(counts) == sql_rows(con, sc.STREAM_CHANGE_COUNTS_SQL)
@@ -70,21 +69,9 @@ def test_restart_gives_same_results_as_one_run(spark, data_root, scratch_dir, fo
         assert closed.count() == closed.select("window_start", "source", "op").distinct().count()
 
 
-def test_keyed_table_replay_is_idempotent(spark, scratch_dir):
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    table = sc.KeyedTable(os.path.join(scratch_dir, "kt"), ["k"], schema)
-    b0 = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], schema)
-    table.write_batch(b0, 0)
-    b1 = spark.createDataFrame([("a", 10), ("b", 0)], schema)
-    table.write_batch(b1, 1, deleted=F.col("k") == "b")
-    table.write_batch(b1, 1, deleted=F.col("k") == "b")  # replay of the same batch
-    assert rows_of(table.current(spark)) == collections.Counter({("a", 10): 1, (None, 3): 1})
-    table.compact(spark, 1)
-    assert table.latest_snapshot(spark) == 1
-    b2 = spark.createDataFrame([("b", 5), (None, 0)], schema)
-    table.write_batch(b2, 2, deleted=F.col("k").isNull())
-    assert rows_of(table.current(spark)) == collections.Counter({("a", 10): 1, ("b", 5): 1})
-    table.compact(spark, 2)
-    assert rows_of(table.current(spark)) == collections.Counter({("a", 10): 1, ("b", 5): 1})
+@pytest.mark.parametrize("job", [sc.stream_dedup_changes, sc.stream_latest_records, sc.stream_golden_upsert])
+def test_feed_may_be_a_folder(spark, data_root, scratch_dir, job):
+    data_dir = os.path.join(data_root, "sf0.001")
+    spark.read.parquet(os.path.join(data_dir, "record_changes.parquet")).repartition(3).write.parquet(
+        os.path.join(scratch_dir, "record_changes.parquet"))
+    assert rows_of(job(spark, scratch_dir)) == rows_of(job(spark, data_dir)) != {}
