@@ -1,115 +1,53 @@
 """Equi-joins that stay balanced when a few keys hold a large share of rows.
 
-A shared platform domain can put a large fraction of all rows under one join
-key.  Adaptive query execution splits skewed partitions for inner and
-one-sided outer joins, but not for full outer joins, and never for the side
-it must preserve.  :func:`skew_join` therefore salts hot keys itself:
-
-* Each side's key counts are pre-aggregated (map-side combine, so the count
-  itself is not skewed) and the heaviest keys above ``hot_rows`` are kept, at
-  most ``max_hot_keys`` per side.  That bounded table is broadcast.
-* For a hot key, the side with more rows is split: each of its rows gets one
-  salt in ``0..n-1``.  The other side's rows of that key are copied once per
-  salt.  Other keys get salt 0 and are not copied.
-* The join runs on (keys, salt).  A copied row that meets an empty bucket
-  would look unmatched; it is dropped, because the split side has rows for
-  that key, so the row is matched in some other bucket.
-
-Rows are neither dropped nor capped: the result equals the plain join.
-
-Salting pays off only when a side is large enough for one key to overload
-a task.  When both sides' input files together are smaller than Spark's
-skewed-partition threshold (``spark.sql.adaptive.skewJoin.
-skewedPartitionThresholdInBytes``), no key can, and the plain join runs
-instead.  The input size comes from the optimised plan's statistics; if it
-cannot be read, the join is salted.
+A shared platform domain can put a large part of all rows under one join key,
+and full outer joins are never split by Spark itself.  :func:`skew_join`
+counts the keys of both sides (counts combine inside each task, so counting is
+not skewed) and calls a key hot by the number of rows that it will produce.
+
+The rows of a hot key form a grid: those of the left side are dealt into
+rows of the grid, those of the right side into columns, and each is copied to
+all cells of its row or column.  Each pair of rows meets in one cell, and no
+task holds a whole key.  A copy that finds no partner in its cell would look
+unmatched; it is dropped, because a key that both sides have matches every one
+of its rows in some cell.  Rows with a null key match nothing and are dealt
+out evenly.
+
+The same plan runs at every size; without hot keys, adaptive execution finds
+their table empty and reduces it to the plain join.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 200_000
-DEFAULT_MAX_HOT_KEYS = 1_000
-DEFAULT_MAX_BUCKETS = 512
-
+#: Joined rows of one key from which it is dealt over several tasks.
+DEFAULT_HOT_ROWS = 1_000_000
+_NULL_PARTS = 997
 _HOW = {"inner", "left", "full"}
 
 
-def _conf_int(df: DataFrame, key: str, default: int) -> int:
-    value = df.sparkSession.conf.get(key, None)
-    return int(value) if value else default
+def _all(conditions: list[Column]) -> Column:
+    return reduce(lambda a, b: a & b, conditions)
 
 
-def _hot_keys(
-    left: DataFrame, left_on: list[str], right: DataFrame, right_on: list[str], hot_rows: int, max_hot_keys: int,
-    max_buckets: int, bucket_rows: int,
-) -> DataFrame:
-    """Bounded table of hot keys: (``__hk*``, ``__split_left``, ``__n``).
+def _hot_keys(left: DataFrame, left_on: list[str], right: DataFrame, right_on: list[str], hot_rows: int) -> DataFrame:
+    """Keys that produce ``hot_rows`` rows, with the parts of each side and whether both have it."""
+    names = [f"__k{i}" for i in range(len(left_on))]
 
-    Both sides' keys are counted in one aggregation (partial counts are
-    combined inside each task, so counting is not itself skewed).  At most
-    ``max_hot_keys`` keys are kept, so the table has a proven size bound and
-    is safe to broadcast.
-    """
-    hk = [f"__hk{i}" for i in range(len(left_on))]
-    lk = left.select(*[F.col(c).alias(h) for c, h in zip(left_on, hk)], F.lit(1).alias("__l"), F.lit(0).alias("__r"))
-    rk = right.select(*[F.col(c).alias(h) for c, h in zip(right_on, hk)], F.lit(0).alias("__l"), F.lit(1).alias("__r"))
-    not_null = reduce(lambda a, b: a & b, [F.col(h).isNotNull() for h in hk])
-    counts = lk.unionByName(rk).where(not_null).groupBy(*hk).agg(
-        F.sum("__l").alias("__lcnt"), F.sum("__r").alias("__rcnt"))
-    heavier = F.greatest(F.col("__lcnt"), F.col("__rcnt"))
-    return (
-        counts.where(heavier >= hot_rows)
-        .orderBy(heavier.desc())
-        .limit(max_hot_keys)
-        .select(
-            *hk,
-            (F.col("__lcnt") >= F.col("__rcnt")).alias("__split_left"),
-            F.least(F.lit(max_buckets), F.ceil(heavier / F.lit(bucket_rows)).cast("int")).alias("__n"),
-        )
-    )
-
-
-def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the data sources a DataFrame reads, from plan statistics."""
-    try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    except Exception:
-        return None
-
-
-def _skew_threshold_bytes(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-    v = value.strip().lower()
-    for suffix in sorted(units, key=len, reverse=True):
-        if v.endswith(suffix) and v[: -len(suffix)].strip().replace(".", "", 1).isdigit():
-            return int(float(v[: -len(suffix)]) * units[suffix])
-    return int(v)
-
-
-def needs_salting(left: DataFrame, right: DataFrame) -> bool:
-    """Whether either input is big enough for a hot key to overload a task."""
-    mode = left.sparkSession.conf.get("entitymerge.skew.salting", "auto")
-    if mode in ("true", "false"):
-        return mode == "true"
-    sizes = [input_bytes(left), input_bytes(right)]
-    if any(s is None for s in sizes):
-        return True
-    return sum(sizes) >= _skew_threshold_bytes(left)
-
-
-def _plain_join(left: DataFrame, right: DataFrame, left_on: list[str], right_on: list[str], how: str) -> DataFrame:
-    return left.join(right, _and([F.col(a) == F.col(b) for a, b in zip(left_on, right_on)]), how)
-
-
-def _and(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds)
+    def keys(df: DataFrame, on: list[str], is_left: int) -> DataFrame:
+        return df.select(*[F.col(c).alias(n) for c, n in zip(on, names)], F.lit(is_left).alias("__l"), F.lit(1 - is_left).alias("__r"))
+
+    counts = keys(left, left_on, 1).unionByName(keys(right, right_on, 0)).where(_all([F.col(n).isNotNull() for n in names])).groupBy(
+        *names).agg(F.sum("__l").alias("__l"), F.sum("__r").alias("__r"))
+    side = math.isqrt(hot_rows)
+    parts = [F.greatest(F.lit(1), F.ceil(F.col(c) / side)).cast("int").alias(n) for c, n in (("__l", "__nl"), ("__r", "__nr"))]
+    made = F.greatest("__l", F.lit(1)) * F.greatest("__r", F.lit(1))
+    return counts.where(made >= hot_rows).select(*names, *parts, ((F.col("__l") > 0) & (F.col("__r") > 0)).alias("__both"))
 
 
 def skew_join(
@@ -120,19 +58,14 @@ def skew_join(
     how: str = "inner",
     *,
     hot_rows: int | None = None,
-    max_hot_keys: int | None = None,
-    bucket_rows: int | None = None,
-    max_buckets: int = DEFAULT_MAX_BUCKETS,
     left_keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``left`` and ``right`` on ``left_on[i] = right_on[i]`` with hot-key salting.
-
-    Column names of the two inputs must be disjoint.  Equality is plain SQL
-    ``=``: NULL never matches.  ``how`` is ``inner``, ``left`` or ``full``.
-    ``left_keys_from`` optionally names a cheaper DataFrame holding the
-    ``left_on`` columns whose key counts stand in for ``left``'s (for example
-    the source table behind an earlier join); salting only decides where rows
-    are processed, so an approximate hot list never changes the result.
+    """Join on ``left_on[i] = right_on[i]``; the result equals the plain join.
+
+    Column names of the two inputs must be disjoint.  NULL never matches.
+    ``how`` is ``inner``, ``left`` or ``full``.  ``left_keys_from`` can name a
+    cheaper DataFrame that stands in for ``left`` when keys are counted; for a
+    full join it must have exactly the keys of ``left``.
     """
     if how not in _HOW:
         raise ValueError(f"unsupported join type {how!r}")
@@ -141,49 +74,22 @@ def skew_join(
     clash = set(left.columns) & set(right.columns)
     if clash:
         raise ValueError(f"join inputs share column names: {sorted(clash)}")
-
-    if not needs_salting(left, right):
-        return _plain_join(left, right, left_on, right_on, how)
-    hot_rows = hot_rows or _conf_int(left, "entitymerge.skew.hotKeyRows", DEFAULT_HOT_ROWS)
-    max_hot_keys = max_hot_keys or _conf_int(left, "entitymerge.skew.maxHotKeys", DEFAULT_MAX_HOT_KEYS)
-    bucket_rows = bucket_rows or max(1, hot_rows // 4)
-
-    hot = _hot_keys(left_keys_from if left_keys_from is not None else left, left_on, right, right_on,
-                    hot_rows, max_hot_keys, max_buckets, bucket_rows)
-    hk = [f"__hk{i}" for i in range(len(left_on))]
-    hot = F.broadcast(hot)
-
-    def tag(df: DataFrame, keys: list[str], side: str) -> DataFrame:
-        is_left = side == "l"
-        h = hot.select(*[F.col(c).alias(f"{c}{side}") for c in hk], F.col("__split_left").alias(f"__sl{side}"),
-                       F.col("__n").alias(f"__n{side}"))
-        cond = _and([F.col(k) == F.col(f"{c}{side}") for k, c in zip(keys, hk)])
-        joined = df.join(h, cond, "left")
-        is_hot = F.col(f"__n{side}").isNotNull()
-        splits_here = F.col(f"__sl{side}") if is_left else ~F.col(f"__sl{side}")
-        n = F.greatest(F.col(f"__n{side}"), F.lit(1))
-        one_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n).cast("int")
-        salts = (
-            F.when(~is_hot, F.array(F.lit(0)))
-            .when(splits_here, F.array(one_salt))
-            .otherwise(F.sequence(F.lit(0), n - 1))
-        )
-        return joined.select(
-            *[F.col(c) for c in df.columns],
-            F.explode(salts).alias(f"__salt{side}"),
-            (is_hot & ~splits_here).alias(f"__copied{side}"),
-            F.lit(True).alias(f"__present{side}"),
-        )
-
-    lt = tag(left, left_on, "l")
-    rt = tag(right, right_on, "r")
-    cond = _and([F.col(a) == F.col(b) for a, b in zip(left_on, right_on)] + [F.col("__saltl") == F.col("__saltr")])
-    joined = lt.join(rt, cond, how)
-    if how in ("left", "full"):
-        spurious_left = F.coalesce(F.col("__copiedl"), F.lit(False)) & F.col("__presentr").isNull()
-        keep = ~spurious_left
-        if how == "full":
-            spurious_right = F.coalesce(F.col("__copiedr"), F.lit(False)) & F.col("__presentl").isNull()
-            keep = keep & ~spurious_right
-        joined = joined.where(keep)
+    hot_rows = hot_rows or int(left.sparkSession.conf.get("entitymerge.skew.hotKeyRows", str(DEFAULT_HOT_ROWS)))
+    hot = _hot_keys(left if left_keys_from is None else left_keys_from, left_on, right, right_on, hot_rows)
+
+    def dealt(df: DataFrame, on: list[str], s: str) -> DataFrame:
+        own, other = ("__nl", "__nr") if s == "l" else ("__nr", "__nl")
+        tagged = df.join(hot, _all([F.col(k) == F.col(f"__k{i}") for i, k in enumerate(on)]), "left")
+        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in on])
+        parts = F.when(null_key, _NULL_PARTS).otherwise(F.coalesce(F.col(own), F.lit(1)))
+        part = F.pmod(F.xxhash64(*df.columns), parts).cast("int").alias(f"__own{s}")
+        copies = F.explode(F.sequence(F.lit(0), F.coalesce(F.col(other), F.lit(1)) - 1)).alias(f"__other{s}")
+        return tagged.select(*df.columns, part, copies, F.coalesce("__both", F.lit(False)).alias(f"__both{s}"))
+
+    on = [F.col(a) == F.col(b) for a, b in zip(left_on, right_on)]
+    cells = [F.col("__ownl") == F.col("__otherr"), F.col("__otherl") == F.col("__ownr")]
+    joined = dealt(left, left_on, "l").join(dealt(right, right_on, "r"), _all(on + cells), how)
+    if how != "inner":
+        alone = (F.col("__bothl") & F.col("__ownr").isNull()) | (F.col("__bothr") & F.col("__ownl").isNull())
+        joined = joined.where(~F.coalesce(alone, F.lit(False)))
     return joined.select(*left.columns, *right.columns)

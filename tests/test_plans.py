@@ -36,11 +36,6 @@ def test_filters_and_columns_reach_the_scan(spark, folder):
     assert "text" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_salted_linkage_uses_bounded_broadcasts_only(spark, folder):
-    spark.conf.set("entitymerge.skew.salting", "true")
-    try:
-        plan = _plan(JOBS["link_candidates"](spark, folder))
-    finally:
-        spark.conf.unset("entitymerge.skew.salting")
-    assert "TakeOrderedAndProject(limit=1000" in plan
+def test_linkage_compares_no_rows_without_a_key(spark, folder):
+    plan = _plan(JOBS["link_candidates"](spark, folder))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

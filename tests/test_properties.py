@@ -54,12 +54,10 @@ def _bag(rows):
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(g=_rows(LISTING, 6), f=_rows(SOCIAL, 5), w=_rows(WEBSITE, 5), parts=st.sampled_from([1, 3, 7]), salted=st.booleans())
 def test_merge_matches_sql_on_random_sources(spark, g, f, w, parts, salted):
-    spark.conf.set("entitymerge.skew.salting", "true" if salted else "false")
-    spark.conf.set("entitymerge.skew.hotKeyRows", "2")
+    spark.conf.set("entitymerge.skew.hotKeyRows", "2" if salted else "1000000")
     try:
         _check(spark, g, f, w, parts)
     finally:
-        spark.conf.unset("entitymerge.skew.salting")
         spark.conf.unset("entitymerge.skew.hotKeyRows")
 
 

@@ -16,21 +16,19 @@ def _rows(df):
 
 @pytest.fixture
 def salted(spark):
-    spark.conf.set("entitymerge.skew.salting", "true")
     spark.conf.set("entitymerge.skew.hotKeyRows", "3")
     yield
-    spark.conf.unset("entitymerge.skew.salting")
     spark.conf.unset("entitymerge.skew.hotKeyRows")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "full"])
 def test_salted_join_equals_plain_join(spark, salted, how):
     # Made-up keys: 'hot' is heavy on the left, 'warm' on the right, plus NULL keys.
-    left = [("hot", i) for i in range(40)] + [("warm", 1), ("cold", 2), (None, 3), ("lonely", 4)] + [("hot", 0)] * 3
-    right = [("hot", f"r{i}") for i in range(5)] + [("warm", f"w{i}") for i in range(30)] + [("cold", "c"), (None, "n"), ("other", "o")]
+    left = [("hot", i) for i in range(40)] + [("warm", 1), ("cold", 2), *[("even", i) for i in range(6)], *[("left only", i) for i in range(9)], (None, 3), ("lonely", 4)] + [("hot", 0)] * 3
+    right = [("hot", f"r{i}") for i in range(5)] + [("warm", f"w{i}") for i in range(30)] + [("cold", "c"), (None, "n"), ("other", "o"), *[("even", f"e{i}") for i in range(6)]]
     ldf = spark.createDataFrame(left, "lk string, lv int")
     rdf = spark.createDataFrame(right, "rk string, rv string")
-    got = skew_join(ldf, rdf, ["lk"], ["rk"], how, bucket_rows=2)
+    got = skew_join(ldf, rdf, ["lk"], ["rk"], how)
     want = ldf.join(rdf, F.col("lk") == F.col("rk"), how)
     assert _rows(got) == _rows(want)
 
