@@ -54,13 +54,6 @@ def _number(rows: DataFrame, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def _level(number: Column, cuts: list[float] | None) -> Column:
-    """How many of the cuts are at or below the number; 0 for null."""
-    if not cuts:
-        return F.lit(0)
-    return F.when(number.isNull(), 0).otherwise(F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut <= number)))
-
-
 def hilbert_shards(rows: DataFrame, key: str, dimensions: list[str], n_shards: int, *, bits: int = 6) -> DataFrame:
     """Cut ``rows`` into ``n_shards`` runs of the curve, with counts at most one apart.
 
@@ -74,14 +67,16 @@ def hilbert_shards(rows: DataFrame, key: str, dimensions: list[str], n_shards: i
     rows = rows.select(*[c for c in rows.columns if c not in ("hilbert", "shard", "slot")])
     numbers = [_number(rows, d) for d in dimensions]
     steps = [k / 2**bits for k in range(1, 2**bits)]
-    cuts = rows.select(*[F.percentile_approx(n, steps, 1000).alias(f"c{k}") for k, n in enumerate(numbers)]).first()
-    levels = [_level(n, cut) for n, cut in zip(numbers, cuts)]
+    found = rows.select(*[F.percentile_approx(n, steps, 1000).alias(f"c{k}") for k, n in enumerate(numbers)]).first()
+    cuts = [list(cut or []) for cut in found]
 
     @F.pandas_udf("long")
-    def index(points: pd.Series) -> pd.Series:
-        return pd.Series(curve_index(np.stack(points.to_numpy()), bits) if len(points) else np.zeros(0, np.int64))
+    def index(*columns: pd.Series) -> pd.Series:
+        # A coordinate is the number of cuts at or below the value.
+        levels = [np.searchsorted(cut, column.to_numpy(), side="right") for cut, column in zip(cuts, columns)]
+        return pd.Series(curve_index(np.stack(levels, axis=1), bits))
 
-    placed = rows.withColumn("hilbert", index(F.array(*levels))).withColumn(
+    placed = rows.withColumn("hilbert", index(*[F.coalesce(n, F.lit(float("-inf"))) for n in numbers])).withColumn(
         "_slice", F.pmod(F.xxhash64(key), F.lit(SLICES)))
     coarse = F.shiftright("hilbert", max(0, len(dimensions) * bits - 12)).alias("_cell")
     sizes = placed.groupBy("hilbert", "_slice").agg(F.count(F.lit(1)).alias("_n")).select("*", coarse)
