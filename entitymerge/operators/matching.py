@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitymerge.functions.resolve import is_empty
@@ -29,6 +29,35 @@ def similarity_scores(pairs: DataFrame) -> DataFrame:
     return pairs.select("pair_id", *[similarity(f"left_{f}", f"right_{f}").alias(SCORE_NAMES[f]) for f in FIELDS])
 
 
+def score_thresholds(pairs: DataFrame) -> DataFrame:
+    """How well each field's score tells same from different businesses, at thresholds 1 to 100.
+
+    A pair is matched if its score reaches the threshold; ``is_same`` other
+    than 1, null included, means different businesses.  Pairs are first
+    counted per field and score, so the thresholds are worked out from a few
+    hundred rows.  An empty input gives zero counts for all 500 rows.
+    """
+    same = F.coalesce(F.col("is_same") == 1, F.lit(False)).cast("long")
+    scored = pairs.select(same.alias("same"), *[similarity(f"left_{f}", f"right_{f}").alias(f) for f in FIELDS])
+    cells = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("score")) for f in FIELDS])
+    counted = scored.select("same", F.inline(cells)).groupBy("field", "score").agg(
+        F.sum("same").alias("same"), F.sum(1 - F.col("same")).alias("different"))
+    none = F.lit(0).cast("long")
+    every = pairs.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, FIELDS))).alias("field"), F.lit(0).alias("score"), none.alias("same"), none.alias("different"))
+    matched = F.col("score") >= F.col("threshold")
+    found = counted.unionByName(every).withColumn("threshold", F.explode(F.sequence(F.lit(1), F.lit(100)))).groupBy("field", "threshold").agg(
+        F.sum(F.when(matched, F.col("same")).otherwise(0)).alias("true_positives"),
+        F.sum(F.when(matched, F.col("different")).otherwise(0)).alias("false_positives"),
+        F.sum(F.when(matched, 0).otherwise(F.col("same"))).alias("false_negatives"))
+
+    def share(other: str) -> Column:
+        total = F.col("true_positives") + F.col(other)
+        return F.when(total > 0, F.col("true_positives") / total)
+
+    return found.select("*", share("false_positives").alias("precision"), share("false_negatives").alias("recall"))
+
+
 def pair_features(pairs: DataFrame) -> DataFrame:
     """Add model features to rows holding ``left_*`` and ``right_*`` fields."""
     cols = []

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitymerge.functions.similarity import token_sort
+from entitymerge.functions.similarity import similarity, token_sort
 from entitymerge.operators.dimensions import COMPANIES_SQL, COMPANY_COLUMNS, companies
+from entitymerge.operators.joins import skew_join
 from entitymerge.operators.merge import GOLDEN_RECORDS_SQL, LINKED_SQL
 
 TAGS = (("gg", "GG"), ("fb", "FB"), ("wb", "WB"))
@@ -69,6 +70,26 @@ def reconciliation(companies_df: DataFrame, golden_df: DataFrame) -> DataFrame:
     )
 
 
+def displaced_companies(tagged_companies: DataFrame, golden_df: DataFrame) -> DataFrame:
+    """Input companies whose name the merge dropped, with the names that it kept at their place.
+
+    ``tagged_companies`` are company rows with their ``source``.  One row per
+    tuple that :func:`reconciliation` counts in ``cnt1``: its ``sources``,
+    the ``kept_names`` of merged records of the same domain, country and city,
+    and the ``best_score`` of the name with any of them.  A name is only
+    dropped where sources were linked, so these three are never NULL.
+    """
+    place = ["domain", "country_name", "city"]
+    given = tagged_companies.select(*place, F.lower("name").alias("name"), "source")
+    merged = golden_df.select(*place, F.lower("company_name").alias("name"), F.lit(None).cast("string").alias("source"))
+    dropped = given.unionByName(merged).groupBy(*place, "name").agg(
+        F.array_sort(F.collect_set("source")).alias("sources"), F.max(F.col("source").isNull()).alias("returned")).where("NOT returned").drop("returned")
+    kept = golden_df.select(*[F.col(c).alias(f"kept_{c}") for c in place], F.col("company_name").alias("kept_name")).distinct()
+    pairs = skew_join(dropped, kept, place, [f"kept_{c}" for c in place])
+    return pairs.withColumn("score", similarity("name", "kept_name")).groupBy(*place, "name", "sources").agg(
+        F.array_sort(F.collect_set("kept_name")).alias("kept_names"), F.max("score").alias("best_score"))
+
+
 def name_recheck(companies_df: DataFrame, merged_rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Company rows whose name does not come back, by score, in the merge.
 

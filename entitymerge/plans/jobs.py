@@ -75,6 +75,14 @@ def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconciliation(dimensions.companies(*srcs), merge.golden_records(*srcs))
 
 
+def displaced_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input companies whose name the merge dropped, with the names kept instead."""
+    srcs = read_sources(spark, data_dir)
+    merged = os.path.join(new_work_dir(spark, "displaced"), "golden_records")
+    write_table(merge.golden_records(*srcs), merged, "parquet")  # read twice below
+    return quality.displaced_companies(dimensions.companies(*srcs, tagged=True), spark.read.parquet(merged))
+
+
 def name_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company rows whose name does not come back among the merged records."""
     srcs = read_sources(spark, data_dir)
@@ -289,6 +297,11 @@ def similarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.similarity_scores(read_table(spark, data_dir, "pair_labels"))
 
 
+def score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of each similarity score at every threshold."""
+    return matching.score_thresholds(read_table(spark, data_dir, "pair_labels"))
+
+
 HOLDOUT_MODULUS = 5
 
 

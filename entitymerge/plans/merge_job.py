@@ -15,9 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from entitymerge.operators import dimensions, linkage, merge, quality
-from entitymerge.session import new_work_dir
+from entitymerge.session import new_work_dir, table_path
 from entitymerge.sinks.writers import write_table
-from entitymerge.sources.schemas import read_sources
+from entitymerge.sources import delimited
+from entitymerge.sources.formats import read_source_files
+from entitymerge.sources.schemas import SOURCES, read_sources, read_table
 
 
 @dataclass
@@ -75,3 +77,20 @@ def merge_job(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     """Run the batch job over a data folder; return the merged records."""
     output_dir = output_dir or new_work_dir(spark, "merge-output")
     return run_merge(spark, *read_sources(spark, data_dir), output_dir).golden
+
+
+def merge_landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the batch job over the landed source files; return the merged records."""
+    raw_lines = read_table(spark, data_dir, "raw_lines")
+    for spec in SOURCES:
+        delimited.check_headers(raw_lines, spec)
+    records = delimited.load_sources(raw_lines)
+    parsed = new_work_dir(spark, "parsed-sources")
+    for spec in SOURCES:
+        write_table(delimited.records_to_source(records, spec), table_path(parsed, spec.name), "parquet")
+    return merge_job(spark, parsed, output_dir)
+
+
+def merge_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Run the batch job over the three delimited source files in a folder; return the merged records."""
+    return run_merge(spark, *read_source_files(spark, folder), output_dir).golden

@@ -70,6 +70,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "write_parquet_single": landing.write_parquet_single,
         "write_parquet_partitioned": landing.write_parquet_partitioned,
         "merge_job": merge_job.merge_job,
+        "merge_landed_files": merge_job.merge_landed_files,
+        "displaced_companies": jobs.displaced_companies,
+        "score_thresholds": jobs.score_thresholds,
         "sql_views": sql.sql_views,
         "sql_functions": sql.sql_functions,
         "upsert_source_records": jobs.upsert_source_records,

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from entitymerge.operators.joins import skew_join
-from entitymerge.sources.schemas import SOURCES, SourceSpec
+from entitymerge.sources.schemas import SOURCES, MissingColumnError, SourceSpec
 
 # A quoted field: opening quote, any run of ordinary characters, escaped
 # characters or doubled quotes, closing quote.  Possessive quantifiers keep
@@ -136,6 +136,15 @@ def quarantine_bad_lines(raw_lines: DataFrame) -> DataFrame:
     return body.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def check_headers(raw_lines: DataFrame, spec: SourceSpec) -> None:
+    """Raise an error if the header of one of the source's files lacks a declared column."""
+    missing = F.array_except(F.array(*map(F.lit, spec.columns)), parse_fields(F.col("line"), spec.delimiter))
+    headers = raw_lines.where((F.col("line_no") == 1) & F.col("file_name").endswith(spec.file_name))
+    bad = headers.select("file_name", missing.alias("missing")).where(F.size("missing") > 0).first()
+    if bad:
+        raise MissingColumnError(f"{bad['file_name']}: missing declared columns {bad['missing']}")
+
+
 def records_to_source(records: DataFrame, spec: SourceSpec) -> DataFrame:
     """Project parsed records of one source's files onto its declared columns."""
     return records.where(F.col("file_name").endswith(spec.file_name)).select(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitymerge.functions.text import blank_to_null
+from entitymerge.sources.delimited import parse_fields
 from entitymerge.sources.schemas import SOURCES, SourceSpec, bind_schema
 
 
@@ -27,16 +28,7 @@ def read_delimited_source(spark: SparkSession, path: str, spec: SourceSpec, *, d
     Java character sets such as windows-1252 need the session setting
     ``spark.sql.legacy.javaCharsets=true``.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("sep", delimiter or spec.delimiter)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", encoding)
-        .option("charset", encoding)
-        .csv(path)
-    )
-    return bind_schema(df, spec)
+    return bind_schema(read_delimited(spark, path, delimiter or spec.delimiter, encoding=encoding), spec)
 
 
 def read_fixed_width_source(spark: SparkSession, path: str, spec: SourceSpec, widths: dict[str, int],
@@ -63,17 +55,16 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str = ",", *, head
     """Any delimited file as all-string columns.
 
     With a header the columns take its names; without one they are named
-    ``_c0``, ``_c1``, ...  Types are never inferred.
+    ``_c0``, ``_c1``, ...  Types are never inferred.  Inside quoted fields
+    both ``\\"`` and ``""`` stand for a quote.  Blank lines and repeated
+    headers give no row; short lines are padded with NULL.
     """
-    return (
-        spark.read.option("header", header)
-        .option("sep", delimiter)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", encoding)
-        .option("inferSchema", False)
-        .csv(path)
-    )
+    names = spark.read.option("header", header).option("sep", delimiter).option("encoding", encoding).csv(path).columns
+    lines = spark.read.option("encoding", encoding).text(path).where(F.length("value") > 0)
+    rows = lines.select(parse_fields(F.col("value"), delimiter).alias("fields"))
+    if header:
+        rows = rows.where(F.col("fields") != F.array(*map(F.lit, names)))
+    return rows.select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(names)])
 
 
 def read_source_files(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -10,10 +10,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from entitymerge.operators.merge import golden_records
 from entitymerge.plans import landing, merge_job
 from entitymerge.plans.registry import JOBS
 from entitymerge.sinks.writers import read_written, write_table
-from entitymerge.sources.schemas import LISTING, MissingColumnError, bind_schema
+from entitymerge.sources.schemas import LISTING, SOURCES, MissingColumnError, bind_schema
 from tests.helpers import duckdb_over, rows_of
 
 
@@ -215,9 +216,40 @@ def test_merge_job_outputs_and_rerun(spark, data_root, scratch_dir):
     assert lines() == before
 
 
+def test_merge_landed_files(spark, data_root, scratch_dir):
+    folder = os.path.join(data_root, "odd")
+    raw = spark.read.parquet(os.path.join(folder, "raw_lines.parquet"))
+    records = landing.delimited.load_sources(raw)
+    want = rows_of(golden_records(*[landing.delimited.records_to_source(records, s) for s in SOURCES]))
+    out = os.path.join(scratch_dir, "merged")
+    golden = merge_job.merge_landed_files(spark, folder, out)
+    assert rows_of(golden) == want
+    assert rows_of(read_written(spark, os.path.join(out, "golden_records"), "csv", golden.schema)) == want
+    # A made-up file whose header lacks a column.
+    broken = os.path.join(scratch_dir, "broken")
+    spark.createDataFrame([("x/google_dataset.csv", 1, "domain,name")], raw.schema).write.parquet(os.path.join(broken, "raw_lines.parquet"))
+    with pytest.raises(MissingColumnError):
+        merge_job.merge_landed_files(spark, broken, out)
+
+
+def test_merge_files_with_both_quote_styles(spark, scratch_dir):
+    folder, out = os.path.join(scratch_dir, "files"), os.path.join(scratch_dir, "merged")
+    os.makedirs(folder)
+    # Made-up rows; quotes in fields are escaped by a backslash or doubled.
+    given = {"domain": "a.example", "root_domain": "a.example", "country_code": "gb", "country_name": "UK", "main_country": "UK", "city": "York", "main_city": "York"}
+    own = {"listing": {"name": r'"The \"Old\" Inn, York"', "phone": "12"}, "social": {"address": '"1 ""High"" St, York"'}, "website": {"s_category": "pub"}}
+    for spec in SOURCES:
+        values = given | own[spec.name]
+        with open(os.path.join(folder, spec.file_name), "w", encoding="utf-8") as fh:
+            fh.write(spec.delimiter.join(spec.columns) + "\n" + spec.delimiter.join(values.get(c, "") for c in spec.columns) + "\n")
+    golden = merge_job.merge_files(spark, folder, out)
+    assert [tuple(r) for r in golden.collect()] == [
+        ("a.example", "", "UK", "York", '1 "High" St, York', "12", 'The "Old" Inn, York', "pub")]
+    assert {"domains", "golden_records", "reports"} <= set(os.listdir(out))
+
+
 def test_read_source_files_binds_by_header(spark, scratch_dir):
     from entitymerge.sources.formats import read_delimited, read_source_files
-    from entitymerge.sources.schemas import SOURCES
 
     folder = os.path.join(scratch_dir, "incoming")
     os.makedirs(folder)
