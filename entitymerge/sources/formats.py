@@ -15,6 +15,14 @@ from entitymerge.sources.delimited import parse_fields
 from entitymerge.sources.schemas import SOURCES, SourceSpec, bind_schema
 
 
+def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """Filled lines of text files; the character set must have ASCII as single bytes."""
+    lines = spark.read.text(path)
+    if encoding.upper() != "UTF-8":
+        lines = lines.select(F.decode(F.col("value").cast("binary"), encoding).alias("value"))
+    return lines.where(F.length("value") > 0)
+
+
 def read_parquet_source(spark: SparkSession, path: str, spec: SourceSpec) -> DataFrame:
     """A source delivered as Parquet; columns are bound by name and cast to string."""
     return bind_schema(spark.read.parquet(path), spec)
@@ -24,8 +32,8 @@ def read_delimited_source(spark: SparkSession, path: str, spec: SourceSpec, *, d
                           encoding: str = "UTF-8") -> DataFrame:
     """A headered delimited source in a given character set (e.g. ISO-8859-1).
 
-    Spark accepts the common Unicode sets and ISO-8859-1 by default; other
-    Java character sets such as windows-1252 need the session setting
+    Spark accepts UTF-8 and ISO-8859-1 by default; other Java character sets
+    such as windows-1252 need the session setting
     ``spark.sql.legacy.javaCharsets=true``.
     """
     return bind_schema(read_delimited(spark, path, delimiter or spec.delimiter, encoding=encoding), spec)
@@ -38,7 +46,6 @@ def read_fixed_width_source(spark: SparkSession, path: str, spec: SourceSpec, wi
     Fields are right-padded with spaces; the padding is removed and an
     all-space field is NULL.  Columns without a width are NULL.
     """
-    lines = spark.read.option("encoding", encoding).text(path)
     cols, pos = [], 1
     for c in spec.columns:
         w = widths.get(c)
@@ -47,7 +54,7 @@ def read_fixed_width_source(spark: SparkSession, path: str, spec: SourceSpec, wi
             pos += w
         else:
             cols.append(F.lit(None).cast("string").alias(c))
-    return lines.where(F.length("value") > 0).select(*cols)
+    return _lines(spark, path, encoding).select(*cols)
 
 
 def read_delimited(spark: SparkSession, path: str, delimiter: str = ",", *, header: bool = True,
@@ -60,8 +67,7 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str = ",", *, head
     headers give no row; short lines are padded with NULL.
     """
     names = spark.read.option("header", header).option("sep", delimiter).option("encoding", encoding).csv(path).columns
-    lines = spark.read.option("encoding", encoding).text(path).where(F.length("value") > 0)
-    rows = lines.select(parse_fields(F.col("value"), delimiter).alias("fields"))
+    rows = _lines(spark, path, encoding).select(parse_fields(F.col("value"), delimiter).alias("fields"))
     if header:
         rows = rows.where(F.col("fields") != F.array(*map(F.lit, names)))
     return rows.select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(names)])
