@@ -29,8 +29,8 @@ PIECE_CHARS = 1 << 16
 #: Neighbouring tokens that must agree on each side of a window.
 AGREE = 4
 #: Distinct words whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
-_BLOCK_CHARS = 1 << 22
+REMEMBERED_WORDS = 200_000
+_BLOCK_CHARS = 1 << 20
 #: Stands between words that are encoded in one call; a word that holds it is encoded alone.
 _DIVIDER = "\x1f"
 
@@ -97,12 +97,18 @@ def join_pieces(tokenizer, text: str, cuts: list[int], pieces: list[Encoding]) -
     return pieces[0]
 
 
-def _decode(tokenizer, ids: pa.ListArray) -> pa.Array:
+@lru_cache(maxsize=2)
+def _token_texts(definition: str) -> pa.Array:
+    tokenizer = load_tokenizer(definition)
+    return pa.array([tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())], pa.string())
+
+
+def _decode(definition: str, ids: pa.ListArray) -> pa.Array:
     """Texts that lists of ids decode to; without a decoder those are the tokens with spaces between."""
+    tokenizer = load_tokenizer(definition)
     if tokenizer.decoder is not None:
         return pa.array(tokenizer.decode_batch(ids.to_pylist(), skip_special_tokens=False), pa.string())
-    tokens = pa.array([tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())], pa.string())
-    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), " ")
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, _token_texts(definition).take(ids.values)), " ")
 
 
 def _encode_words(tokenizer, words: list[str], known: dict[str, bytes]) -> pa.ListArray:
@@ -143,7 +149,7 @@ def _short_texts(definition: str, kept: list[str]):
                 at = taken.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()]
                 tokens = pa.ListArray.from_arrays(pa.array(at - at[0], pa.int32()), taken.flatten())
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(row, end - row) for c in batch.columns[:-1]), tokens, _decode(tokenizer, tokens)],
+                    [*(c.slice(row, end - row) for c in batch.columns[:-1]), tokens, _decode(definition, tokens)],
                     [*kept, "ids", "decoded"])
                 row = end
 
@@ -177,7 +183,7 @@ def _joined(definition: str, kept: list[str]):
         ]
         ids = join_pieces(tokenizer, "".join(parts), cuts, pieces)[0]
         found = pa.array([ids], pa.list_(pa.int32()))
-        return table.slice(0, 1).select(kept).append_column("ids", found).append_column("decoded", _decode(tokenizer, found))
+        return table.slice(0, 1).select(kept).append_column("ids", found).append_column("decoded", _decode(definition, found))
 
     return join
 

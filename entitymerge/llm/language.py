@@ -74,7 +74,7 @@ def _counts(order: int):
             langs = np.asarray(batch.column("lang").to_pylist(), dtype=object)
             for lang in sorted(set(langs)):
                 texts = batch.column("text").filter(pa.array(langs == lang))
-                for _, _, data, at in blocks(texts, 4 << 20):
+                for _, _, data, at in blocks(texts):
                     if len(data):
                         grams, n = np.unique(_codes(fold[data], at, order, 256, 32), return_counts=True)
                         yield pa.RecordBatch.from_pydict(
