@@ -119,12 +119,8 @@ NAME_PAIRS = (("gg_fb", "gg_name", "fb_name"), ("gg_wb", "gg_name", "wb_name"),
 
 def cross_source_name_agreement(candidates: DataFrame) -> DataFrame:
     """How often linked sources spell the company name identically, by case, fuzzily, or not."""
-    parts = []
-    for pair, a, b in NAME_PAIRS:
-        rows = candidates.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(
-            F.lit(pair).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))
-        parts.append(rows)
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    names = F.array(*[F.struct(F.lit(pair).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")) for pair, a, b in NAME_PAIRS])
+    rows = candidates.select(F.inline(names)).where("a IS NOT NULL AND b IS NOT NULL")
     # Score each distinct name pair once; repeats only add to the counts.
     counted = rows.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("n"))
     exact = F.col("a") == F.col("b")
@@ -186,19 +182,14 @@ def all_values_merge(candidates: DataFrame) -> DataFrame:
 
     Values are exploded to (location, field, value) and deduplicated before
     they are gathered, so a location's lists hold each value once and the
-    gathering never sees repeated candidate rows.
+    gathering never sees repeated candidate rows.  Empty values become NULL,
+    which keeps a location without any value and is in no list.
     """
     key = ["domain", "country_name", "city"]
-    cells = F.array(*[F.struct(F.lit(name).alias("field"), F.col(c).alias("value")) for name, cols in ALL_VALUE_FIELDS for c in cols])
-    values = candidates.select(*key, F.inline(cells)).where(~is_empty("value")).distinct()
-    groups = candidates.select(*key).distinct()
-    gathered = values.groupBy(*key).agg(
-        *[F.array_sort(F.collect_list(F.when(F.col("field") == name, F.col("value")))).alias(name) for name, _ in ALL_VALUE_FIELDS]
-    )
-    cond = [groups[k].eqNullSafe(gathered[k]) for k in key]
-    out = groups.join(gathered, cond, "left")
-    return out.select(*[groups[k] for k in key],
-                      *[F.coalesce(gathered[name], F.array().cast("array<string>")).alias(name) for name, _ in ALL_VALUE_FIELDS])
+    cells = F.array(*[
+        F.struct(F.lit(name).alias("field"), F.when(~is_empty(c), F.col(c)).alias("value")) for name, cols in ALL_VALUE_FIELDS for c in cols])
+    return candidates.select(*key, F.inline(cells)).distinct().groupBy(*key).agg(
+        *[F.array_sort(F.collect_list(F.when(F.col("field") == name, F.col("value")))).alias(name) for name, _ in ALL_VALUE_FIELDS])
 
 
 # Reference SQL (DuckDB) over views listing, social, website and alias_map.

@@ -122,13 +122,20 @@ def match_class_counts(candidates_with_presence: DataFrame) -> DataFrame:
     return candidates_with_presence.groupBy(cls.alias("match_class")).agg(F.count(F.lit(1)).alias("candidates"))
 
 
-def conflict_rates(scored: DataFrame) -> DataFrame:
-    """Per score column: rows where both values are present, and how many disagree."""
+def conflict_rates(candidates: DataFrame) -> DataFrame:
+    """Per score column: candidates where both values are present, and how many disagree.
+
+    Each distinct pair of values is scored once; its repeats only add to the counts.
+    """
+    cells = F.array(*[F.struct(F.lit(name).alias("field"), F.col(a).alias("a"), F.col(b).alias("b")) for name, a, b in SCORE_PAIRS])
+    values = candidates.select(F.inline(cells)).where(~is_empty("a") & ~is_empty("b")).groupBy("field", "a", "b").agg(
+        F.count(F.lit(1)).alias("n"))
     aggs = []
-    for name, a, b in SCORE_PAIRS:
-        both = ~is_empty(a) & ~is_empty(b)
-        aggs.append(F.count(F.when(both, 1)).alias(f"{name}__c"))
-        aggs.append(F.count(F.when(both & (F.col(name) < 100), 1)).alias(f"{name}__d"))
+    scored = values.withColumn("score", similarity("a", "b"))
+    for name, _, _ in SCORE_PAIRS:
+        own = F.col("field") == name
+        aggs.append(F.coalesce(F.sum(F.when(own, F.col("n"))), F.lit(0)).alias(f"{name}__c"))
+        aggs.append(F.coalesce(F.sum(F.when(own & (F.col("score") < 100), F.col("n"))), F.lit(0)).alias(f"{name}__d"))
     wide = scored.agg(*aggs)
     stack = ", ".join(f"'{name}', `{name}__c`, `{name}__d`" for name, _, _ in SCORE_PAIRS)
     long = wide.selectExpr(f"stack({len(SCORE_PAIRS)}, {stack}) AS (field, compared, disagreeing)")

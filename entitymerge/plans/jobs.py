@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +112,7 @@ def match_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflict_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often listing disagrees with another source, per compared field."""
-    return merge.conflict_rates(field_scores(spark, data_dir))
+    return merge.conflict_rates(link_candidates(spark, data_dir))
 
 
 def conflict_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,9 +316,12 @@ def learned_match_train(spark: SparkSession, data_dir: str, model_dir: str | Non
     return scored.select("pair_id", "is_same", "p_same")
 
 
-def learned_match_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score listing-social linked candidates with a matcher trained on all labelled pairs."""
-    model = matching.train_matcher(read_table(spark, data_dir, "pair_labels"))
+def learned_match_apply(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score listing-social linked candidates with the matcher saved in ``model_dir``.
+
+    Without a folder, a matcher is trained on all labelled pairs.
+    """
+    model = PipelineModel.load(model_dir) if model_dir else matching.train_matcher(read_table(spark, data_dir, "pair_labels"))
     wide = linkage.link_wide(*read_sources(spark, data_dir))
     scored = matching.predict_same(model, matching.candidates_as_pairs(wide))
     return scored.select("domain", "country_name", "city", "gg_name", "fb_name", "p_same")

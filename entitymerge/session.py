@@ -38,9 +38,9 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, setting one if unset.
 
-    The configured ``spark.checkpoint.dir`` wins.  Without one, a folder
-    under the SQL warehouse directory is used, which on a cluster lives on
-    the shared file system.
+    The configured ``spark.checkpoint.dir`` wins.  Without one, a local
+    session uses a folder under the SQL warehouse directory; on a cluster that
+    folder may not be shared, so the setting is required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         configured = warehouse.rstrip("/") + "/_entitymerge_checkpoints"
     sc.setCheckpointDir(configured)
