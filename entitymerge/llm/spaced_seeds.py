@@ -3,8 +3,10 @@
 A seed is a fixed mask over a run of words: words under a 1 are hashed, words
 under a 0 may differ.  A benchmark passage copied with some words replaced
 still shares a seed with its source wherever the replaced words fall under
-zeros.  Seeds shared by a document and a benchmark item give the alignment of
-the two, and the words around it are then compared one by one.
+zeros.  The masks are chosen so that this holds for some place of some mask
+however the tolerated number of replaced words is spread.  Seeds shared by a
+document and a benchmark item give the alignment of the two, and the words
+around it are then compared one by one.
 
 Most documents share no seed with any item.  A bit table of fixed size, filled
 from the benchmark's seeds, tells so inside the scan of the documents; what
@@ -13,6 +15,7 @@ passes it is joined to the benchmark's seeds, so no answer depends on it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,18 +25,33 @@ from pyspark.sql import functions as F
 
 from entitymerge.llm.text_arrays import blocks, mix, word_hashes
 
-#: Masks of eight words each; together they tolerate any replaced word and most pairs.
-MASKS = ("11111111", "1101100110011", "1010111000111001")
+#: By number of words: masks of which one fits wherever up to a fifth of so many words are replaced.
+MASKS = {
+    20: ("1101111", "111010011", "100100011101"),
+    15: ("110111", "10101011"),
+    10: ("11111", "110111", "11010011"),
+    5: ("1111", "10111", "11011", "11101"),
+}
 #: Bits of the table that screens documents; this bounds what is broadcast to 2 MB.
 SCREEN_BITS = 1 << 24
 
 
+def masks_for(n_words: int, share: float) -> tuple[str, ...]:
+    """Masks of which at least one fits between the replaced words of any run of ``n_words`` with ``share`` of them alike."""
+    replaced = max(k for k in range(n_words + 1) if n_words - k >= share * n_words)
+    for size, masks in MASKS.items():
+        if size <= n_words and replaced <= size // 5:
+            return masks
+    # Replaced words cut the others into one run more than there are replaced words; the longest has the mean length at least.
+    return ("1" * math.ceil((n_words - replaced) / (replaced + 1)),)
+
+
 def _seeds(words: np.ndarray, at: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """Seed hashes and the words they start at, without runs that leave their text."""
     n = len(words) - len(mask) + 1
     if n <= 0:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    total = np.full(n, len(mask), np.uint64)
+    total = np.full(n, int(mask, 2), np.uint64)
     for k, used in enumerate(mask):
         if used == "1":
             total = total * np.uint64(0x9E3779B97F4A7C15) + words[k : k + n]
@@ -42,14 +60,20 @@ def _seeds(words: np.ndarray, at: np.ndarray, mask: str) -> tuple[np.ndarray, np
     return mix(total[place]), place
 
 
-def _benchmark_seeds(masks: tuple[str, ...]):
+def _benchmark_seeds(window: int, share: float):
+    """Seeds of each item by the masks for its length."""
+    by_size = [(), *(masks_for(n, share) for n in range(1, window + 1))]
+
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, byte_at in blocks(batch.column(1)):
                 words, _, _, at = word_hashes(data, byte_at)
-                for mask in masks:
+                sizes = np.minimum(np.diff(at), window)
+                for mask in sorted({m for size in np.unique(sizes) for m in by_size[size]}):
                     found, place = _seeds(words, at, mask)
                     item = np.searchsorted(at, place, side="right") - 1
+                    own = np.array([mask in masks for masks in by_size])[sizes[item]]
+                    found, place, item = found[own], place[own], item[own]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(row + item)), pa.array(found.view(np.int64)), pa.array(place - at[item])],
                         ["item", "seed", "item_word"])
@@ -65,7 +89,7 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), lists], ["item", "item_words"])
 
 
-def _screened(masks: tuple[str, ...], shared, bits: int):
+def _screened(masks: list[str], shared, bits: int):
     """Documents' seeds that the table has, with the words that stand there."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +97,7 @@ def _screened(masks: tuple[str, ...], shared, bits: int):
         for batch in batches:
             for row, _, data, byte_at in blocks(batch.column(1)):
                 words, _, _, at = word_hashes(data, byte_at)
-                hits, places = [], []
+                hits, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
                 for mask in masks:
                     found, place = _seeds(words, at, mask)
                     passed = np.ones(len(found), bool)
@@ -105,23 +129,28 @@ def _bit_table(seeds: DataFrame, bits: int) -> bytes:
 
 
 def _longest_overlap(window: int, share: float):
-    """Compare aligned words; keep alignments with ``share`` of some ``window`` words alike."""
+    """Compare words at each alignment; keep the best passage with ``share`` of some ``window`` words alike."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                shift, doc, item = row["shift"], np.array(row["words"], np.int64), np.array(row["item_words"], np.int64)
-                first, end = max(0, -shift), min(len(item), len(doc) - shift)
-                same = doc[first + shift : end + shift] == item[first:end]
+                doc, item = np.array(row["words"], np.int64), np.array(row["item_words"], np.int64)
                 size = min(window, len(item))
-                if len(same) < size:
-                    continue
-                sums = np.concatenate([[0], np.cumsum(same)])
-                good = np.flatnonzero(sums[size:] - sums[:-size] >= share * size)
-                if len(good):
-                    a, b = int(good[0]), int(good[-1]) + size
-                    rows.append((row["document"], row["item"], a + first + shift, b - a, int(same[a:b].sum())))
+                passages = []
+                for shift in row["shifts"]:
+                    first, end = max(0, -shift), min(len(item), len(doc) - shift)
+                    if end - first < size:
+                        continue
+                    same = doc[first + shift : end + shift] == item[first:end]
+                    sums = np.concatenate([[0], np.cumsum(same)])
+                    good = np.flatnonzero(sums[size:] - sums[:-size] >= share * size)
+                    if len(good):
+                        a, b = int(good[0]), int(good[-1]) + size
+                        passages.append((-int(same[a:b].sum()), a + first + shift, b - a))
+                if passages:
+                    n_same, first_word, n_words = min(passages)
+                    rows.append((row["document"], row["item"], first_word, n_words, -n_same))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], batch.schema.field("document").type), pa.array(columns[1], batch.schema.field("item").type),
@@ -133,14 +162,14 @@ def _longest_overlap(window: int, share: float):
 
 def contaminated_passages(
     documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", item_key: str = "item_id",
-    window: int = 20, share: float = 0.8, masks: tuple[str, ...] = MASKS, screen_bits: int = SCREEN_BITS,
+    window: int = 20, share: float = 0.8, screen_bits: int = SCREEN_BITS,
 ) -> DataFrame:
     """Passages of ``benchmark`` that stand in ``documents``, up to replaced words.
 
     Both tables have a ``text``.  A passage counts if in some run of
     ``window`` aligned words (the whole item, if shorter) at least ``share``
-    are equal, and if it shares a seed, so items of fewer than eight words
-    are never found.  Case and punctuation do not count.
+    are equal, wherever the others stand.  ``share`` must be above 0.  Case
+    and punctuation do not count.
 
     Returns one row per document and item: ``key``, ``item_key``,
     ``first_word`` (from 0), ``n_words`` and ``n_same`` of the best passage.
@@ -150,15 +179,17 @@ def contaminated_passages(
     docs = documents.select(F.col(key).alias("document"), "text").where("text IS NOT NULL")
     items = benchmark.select(F.col(item_key).alias("item"), "text").where("text IS NOT NULL")
     kind, item_kind = docs.schema[0].dataType.simpleString(), items.schema[0].dataType.simpleString()
-    seeds = items.mapInArrow(_benchmark_seeds(masks), f"item {item_kind}, seed long, item_word long")
+    item_words = items.mapInArrow(_hash_words, f"item {item_kind}, item_words array<long>")
+    # At most ``window`` numbers; documents are not searched by masks that no item needs.
+    sizes = [r["n"] for r in item_words.select(F.least(F.size("item_words"), F.lit(window)).alias("n")).where("n > 0").distinct().collect()]
+    masks = sorted({mask for n in sizes for mask in masks_for(n, share)})
+    seeds = items.mapInArrow(_benchmark_seeds(window, share), f"item {item_kind}, seed long, item_word long")
     table = spark.sparkContext.broadcast(_bit_table(seeds, screen_bits))
     found = docs.mapInArrow(_screened(masks, table, screen_bits), f"document {kind}, seed long, word long")
     alignments = found.join(seeds, "seed").select("document", "item", (F.col("word") - F.col("item_word")).alias("shift")).distinct()
+    pairs = alignments.groupBy("document", "item").agg(F.collect_list("shift").alias("shifts"))
     words = docs.join(alignments.select("document").distinct(), "document", "left_semi").mapInArrow(
         _hash_words, f"item {kind}, item_words array<long>").toDF("document", "words")
-    item_words = items.mapInArrow(_hash_words, f"item {item_kind}, item_words array<long>")
-    compared = alignments.join(item_words, "item").join(words, "document").mapInArrow(
+    compared = pairs.join(item_words, "item").join(words, "document").mapInArrow(
         _longest_overlap(window, share), f"document {kind}, item {item_kind}, first_word long, n_words long, n_same long")
-    best = F.max_by(F.struct("first_word", "n_words", "n_same"), F.struct("n_same", -F.col("first_word"))).alias("best")
-    return compared.groupBy("document", "item").agg(best).select(
-        F.col("document").alias(key), F.col("item").alias(item_key), "best.first_word", "best.n_words", "best.n_same")
+    return compared.withColumnsRenamed({"document": key, "item": item_key})

@@ -5,6 +5,7 @@ All texts, numbers and secrets here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -95,6 +96,26 @@ def test_passages_are_found_up_to_replaced_words(spark):
     assert spaced_seeds.contaminated_passages(documents(spark, texts), bench.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("share", [0.6, 0.8, 1.0])
+def test_every_tolerated_replacement_keeps_a_seed(share):
+    for n in range(1, 21):
+        masks = spaced_seeds.masks_for(n, share)
+        places = [{at + k for k, used in enumerate(m) if used == "1"} for m in masks for at in range(n - len(m) + 1)]
+        replaced = max(k for k in range(n + 1) if n - k >= share * n)
+        if replaced <= 4:
+            assert all(any(p.isdisjoint(gone) for p in places) for gone in itertools.combinations(range(n), replaced)), n
+
+
+def test_short_passages_are_found_up_to_replaced_words(spark):
+    items = [[f"i{n}w{k}" for k in range(n)] for n in (1, 3, 5, 7, 15, 20)]
+    replaced = [(), (), (2,), (3,), (3, 7, 11), (3, 7, 11, 15)]
+    texts = [" ".join(["before", *("other" if k in gone else w for k, w in enumerate(item)), "after"]) for item, gone in zip(items, replaced)]
+    too_many = " ".join("other" if k in (1, 3, 7, 11) else w for k, w in enumerate(items[4]))
+    bench = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    got = spaced_seeds.contaminated_passages(documents(spark, [*texts, too_many]), bench).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(k, k, 1, len(items[k]), len(items[k]) - len(replaced[k])) for k in range(6)]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "Call +1 (988) 555-2485 or (212) 555-0000, card 4041894974608795, born 1984-02-29, from 42.144.35.254, SSN 123-45-6789, a.b@x.org."
     clean = "Version 1.2.3.4.5, card 4041894974608796, 1984-02-30, 12:30, x = 5 @ home"
