@@ -17,9 +17,10 @@ from entitymerge.session import new_work_dir, table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letters; give a language to those that lack one."""
-    found = language.identify(docs, language.train(docs), keep=docs.columns).where(F.col("lang_pred") != language.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents without any letters; give a language to those that lack one, if any document has one to learn from."""
+    found = language.identify(docs.where(F.col("text").rlike(r"\p{L}")), language.train(docs), keep=docs.columns)
+    known = F.when(F.col("lang_pred") != language.UNDETERMINED, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
