@@ -2,13 +2,14 @@
 
 Phrases: places where the words of a known phrase stand one after another.
 
-Join: a block (line) of text holds a template if at least ``threshold`` of the
-template's distinct words are in it.  Words are ordered by how many
-documents of the whole corpus have them, rarest first.  To reach the threshold
-a block must hold one of the template's first few words in this order (prefix
-filter), must have enough words (length filter), and at the place of the
-shared word enough words must be left on both sides (positional filter).
-Only what passes is compared in full, so the result is exact.
+Join: a text holds a template if at least ``threshold`` of the template's
+distinct words are in some window of words, twice as long as the template, so
+line ends do not matter and a few words may stand between.  Words are ordered
+by how many documents of the whole corpus have them, rarest first.  To reach
+the threshold a window must hold one of the template's first few words in this
+order (prefix filter), and enough of its words must stand around that word
+(length filter).  Only what passes is compared window by window, so the result
+is exact.
 
 Everything is a column expression, so texts never leave the JVM.
 """
@@ -87,41 +88,46 @@ def _word_ranks(documents: DataFrame, templates: dict[str, str]) -> dict[str, in
     return {w: k for k, w in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
 
 
-def template_blocks(
+def template_notices(
     documents: DataFrame, templates: dict[str, str] = TEMPLATES, threshold: float = 0.9, *, key: str = "doc_id",
 ) -> DataFrame:
-    """Every line of every ``text`` that holds ``threshold`` of a template's words.
+    """Templates of which some window of a ``text`` holds ``threshold`` of the words.
 
-    Returns ``key``, ``block`` (line number from 0), ``template`` and
-    ``containment``.  What reaches the driver and is sent to all tasks is
-    bounded by the words of ``templates``.
+    Returns ``key``, ``template`` and ``containment``, one row for each place
+    of a word that is rare for the template, with the best window around it.
+    What reaches the driver and is sent to all tasks is bounded by the words
+    of ``templates``.
     """
     rank = _word_ranks(documents, templates)
-    sets = {name: sorted({rank[w] for w in t.split(" ")}) for name, t in templates.items()}
-    need = {name: math.ceil(threshold * len(s) - 1e-9) for name, s in sets.items()}
-    by_rank = {k: w for w, k in rank.items()}
-    prefix = [(k, name, i) for name, s in sets.items() for i, k in enumerate(s[: len(s) - need[name] + 1])]
-
-    lines = documents.where(F.col("text").rlike(_any_of(sorted({by_rank[k] for k, _, _ in prefix})))).select(
-        key, F.posexplode(F.split("text", "\n")).alias("block", "_line"))
-    known = F.create_map(*[F.lit(x) for w, k in rank.items() for x in (w, k)])
-    found = F.array_intersect(words(F.col("_line")), F.array(*map(F.lit, rank)))
-    sized = lines.select(key, "block", F.array_sort(F.transform(found, lambda w: F.element_at(known, w))).alias("_words")).where(
-        F.size("_words") >= min(need.values()))
-    table = F.array(*[
-        F.struct(F.lit(k).alias("_rank"), F.lit(name).alias("template"), F.lit(i).alias("_i"), F.lit(need[name]).alias("_need"),
-                 F.array(*map(F.lit, sets[name])).alias("_set"))
-        for k, name, i in prefix])
-    prefixes = documents.sparkSession.range(1).select(F.inline(table))
-    left = F.least(F.size("_set") - F.col("_i"), F.size("_words") - F.col("_j"))
-    pairs = (
-        sized.select("*", F.posexplode("_words").alias("_j", "_rank")).join(F.broadcast(prefixes), "_rank")
-        .where((F.size("_words") >= F.col("_need")) & (left >= F.col("_need")))
-        # The first shared word of the prefix stands for the pair.
-        .where(F.size(F.filter(F.slice("_set", 1, F.greatest(F.col("_i"), F.lit(0))), lambda k: F.array_contains("_words", k))) == 0)
-    )
-    shared = F.size(F.array_intersect("_words", "_set"))
-    return pairs.where(shared >= F.col("_need")).select(key, "block", "template", (shared / F.size("_set")).alias("containment"))
+    table, rare = [], set()
+    for name, template in templates.items():
+        ordered = sorted(set(template.split(" ")), key=rank.get)
+        need = math.ceil(threshold * len(ordered) - 1e-9)
+        for word in ordered[: len(ordered) - need + 1]:
+            rare.add(word)
+            table.append(F.struct(
+                F.lit(word).alias("_word"), F.lit(name).alias("template"), F.lit(need).alias("_need"),
+                F.lit(2 * len(template.split(" "))).alias("_width"), F.array(*map(F.lit, ordered)).alias("_set")))
+    prefixes = documents.sparkSession.range(1).select(F.inline(F.array(*table)))
+    reach = 2 * max(len(t.split(" ")) for t in templates.values()) - 1
+
+    def around(i: Column) -> Column:
+        """The word at ``i`` (from 0), how many words before it are kept, and the words around it."""
+        before = F.least(i, F.lit(reach))
+        return F.struct(F.get("_all", i).alias("_word"), before.alias("_before"), F.slice("_all", i - before + 1, before + reach + 1).alias("_near"))
+
+    rare_words = F.array(*map(F.lit, sorted(rare)))
+    texts = documents.where(F.col("text").rlike(_any_of(sorted(rare)))).select(key, words(F.col("text")).alias("_all"))
+    at = F.filter(F.transform("_all", lambda w, i: F.when(F.array_contains(rare_words, w), i).otherwise(-1)), lambda i: i >= 0)
+    places = texts.select(key, F.inline(F.transform(at, around)))
+    first = F.greatest(F.col("_before") - F.col("_width") + 1, F.lit(0))
+    pairs = places.join(F.broadcast(prefixes), "_word").select(
+        key, "template", "_need", "_width", "_set", F.slice("_near", first + 1, F.col("_before") - first + F.col("_width")).alias("_near"))
+    near = pairs.where(F.size(F.array_intersect("_near", "_set")) >= F.col("_need"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_near") - F.col("_width") + 1, F.lit(1)))
+    shared = F.array_max(F.transform(starts, lambda i: F.size(F.array_intersect(F.slice("_near", i, F.col("_width")), F.col("_set")))))
+    return near.select(key, "template", "_need", "_set", shared.alias("_shared")).where("_shared >= _need").select(
+        key, "template", (F.col("_shared") / F.size("_set")).alias("containment"))
 
 
 def scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, *, key: str = "doc_id") -> DataFrame:
@@ -145,7 +151,7 @@ def scan(documents: DataFrame, phrases: dict[str, str] = PHRASES, templates: dic
     base = places.select(
         key, "n_words", F.size(every).cast("long").alias("n_base"), F.array_min(every).alias("first_word"),
         F.array_max(every).alias("last_word"), F.array_sort(F.array_distinct(labels)).alias("_base"))
-    notices = template_blocks(rows.where("text IS NOT NULL"), templates, key=key).groupBy(key).agg(
+    notices = template_notices(rows.where("text IS NOT NULL"), templates, key=key).groupBy(key).agg(
         F.collect_set("template").alias("_notices"), F.max("containment").alias("_best"))
     both = F.array_union("_base", F.coalesce("_notices", F.array().cast("array<string>")))
     return base.join(notices, key, "left").select(

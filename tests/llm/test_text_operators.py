@@ -144,5 +144,13 @@ def test_licences_against_a_plain_search(spark):
         places = sorted(i for p in licences.PHRASES for i in range(len(words)) if words[i : i + len(p.split())] == p.split())
         r = got[k]
         assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(places), *((places[0], places[-1]) if places else (None, None))), text
-    assert got[11].labels == "apache,notice:apache-2.0" and got[10].labels == "apache"
+    assert got[11].labels == "apache,notice:apache-2.0" and got[10].labels == "apache,notice:apache-2.0"
     assert got[12].base_labels == "" and got[12].labels == "notice:apache-2.0" and got[12].score == 1
+
+
+def test_notices_run_across_lines_but_not_across_texts(spark):
+    bsd, mit = licences.TEMPLATES["notice:bsd"].split(" "), licences.TEMPLATES["notice:mit-permission"].split(" ")
+    wrapped = ["\n * ".join(" ".join(t[k : k + 6]) for k in range(0, len(t), 6)) for t in (bsd, mit)]
+    scattered = " ".join(w + " filler" * 40 for w in bsd)
+    got = licences.scan(documents(spark, [f"x {wrapped[0]} y", "pad " * 200 + wrapped[1], scattered])).orderBy("doc_id").collect()
+    assert [(r.labels, r.score) for r in got] == [("notice:bsd", 1), ("notice:mit-permission", 1), ("", 0)]
