@@ -19,11 +19,17 @@ from pyspark.sql import functions as F
 
 ROUNDS = 10
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+#: Numbers of countries where all have the same length, so that a number after them is not taken for a part.
+_FIXED_PHONE = (
+    r"(?<![\w+])\+(?:1[ .-]?\(\d{3}\)(?:[ .-]?\d){7}|(?:1|7|44|91)(?:[ .-]?\d){10}"
+    r"|(?:31|33|34|41|48|61)(?:[ .-]?\d){9}|(?:45|47)(?:[ .-]?\d){8})(?!\d)")
+#: Lengths of card numbers, the usual ones first.
+CARD_DIGITS = (16, 15, 14, 13, 19, 18, 17)
 #: Each kind of value that may be personal, in order of precedence.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])|(?<![A-Za-z])(?i:password|passwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9_+/-]{8,}+",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}(?!\d)|(?<![\w(+])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w.+-])\d{3}-\d{3}-\d{4}(?![\w-])",
+    "phone": _FIXED_PHONE + r"|(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,12}(?!\d)|(?<![\w(+])\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\w.+-])\d{3}-\d{3}-\d{4}(?![\w-])",
     "date": r"(?<![\w.-])\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
     "social": r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "network": rf"(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
@@ -103,6 +109,12 @@ def _letters(value: Column, tweak: Column, n: int) -> Column:
     return F.translate(F.substring(F.sha2(F.concat_ws("|", tweak, value), 256), 1, n), "0123456789abcdef", "ghijkmnpqrstuvwx")
 
 
+def _card_in(found: Column) -> Column:
+    """The first valid card number made of whole groups of ``found``, which may hold another short number too; null without any."""
+    groups = F.concat(*[F.regexp_extract_all(found, F.lit(rf"(?<!\d)(?=(\d(?:[ -]?\d){{{n - 1}}}(?!\d)))"), F.lit(1)) for n in CARD_DIGITS])
+    return F.get(F.filter(groups, lambda g: luhn_sum(F.regexp_replace(g, "[^0-9]", "")) % 10 == 0), F.lit(0))
+
+
 def pseudonym(found: Column, key: str) -> Column:
     """The pseudonym of one value that matches ``ANY``; a value that is not valid stays as it is."""
     return _let(F.regexp_replace(found, "[^0-9]", ""), lambda digits: _pseudonym(found, digits, key))
@@ -132,8 +144,13 @@ def _pseudonym(found: Column, digits: Column, key: str) -> Column:
     address = permute(F.aggregate(octets, F.lit(0).cast("long"), lambda s, o: s * 256 + o.cast("long")), 65_536, 65_536, tweak("network"))
     network = _let(address, lambda a: F.concat_ws(
         ".", *[F.shiftright(a, s).bitwiseAND(F.lit(255).cast("long")).cast("string") for s in (24, 16, 8, 0)]))
-    payload = F.concat(F.substring(digits, 1, 1), permute_digits(F.substring(digits, F.lit(2), n - 2), tweak("card")))
-    card = _let(payload, lambda p: F.concat(p, ((10 - luhn_sum(F.concat(p, F.lit("0"))) % 10) % 10).cast("string")))
+
+    def card(digits: Column) -> Column:
+        payload = F.concat(F.substring(digits, 1, 1), permute_digits(F.substring(digits, F.lit(2), F.length(digits) - 2), tweak("card")))
+        return _let(payload, lambda p: F.concat(p, ((10 - luhn_sum(F.concat(p, F.lit("0"))) % 10) % 10).cast("string")))
+
+    with_card = _let(_card_in(found), lambda c: F.when(c.isNull(), found).otherwise(
+        F.replace(found, c, _put_back(c, card(F.regexp_replace(c, "[^0-9]", ""))))))
     return (
         F.when(found.contains("@"), F.concat(_letters(F.lower(found), tweak("email"), 16), F.lit("@"), F.substring_index(found, "@", -1)))
         .when(is_a("secret"), secret)
@@ -141,7 +158,7 @@ def _pseudonym(found: Column, digits: Column, key: str) -> Column:
         .when(is_a("date"), F.when(day.between(0, 146_096), date).otherwise(found))
         .when(is_a("social"), _put_back(found, permute_digits(digits, tweak("social"))))
         .when(is_a("network"), network)
-        .otherwise(F.when(luhn_sum(digits) % 10 == 0, _put_back(found, card)).otherwise(found))
+        .otherwise(with_card)
     )
 
 

@@ -128,6 +128,15 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(digits[-1::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2]) == 10 * ((sum(digits[-1::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])) // 10)
 
 
+def test_numbers_beside_cards_and_phones_change_nothing(spark):
+    # All numbers are made up for the test.
+    card, phone = "4041894974608795", "+1 988 555 2485"
+    texts = [card, f"{card} 12/27", f"{card} 123", f"123 {card}", phone, f"{phone} 12"]
+    got = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    assert got[0] != card and got[1:4] == [f"{got[0]} 12/27", f"{got[0]} 123", f"123 {got[0]}"]
+    assert got[4] != phone and got[5] == f"{got[4]} 12"
+
+
 def test_permutation_is_one_to_one(spark):
     moved = spark.range(189 * 773).select(pseudonyms.permute(F.col("id"), 189, 773, F.lit("k")).alias("to"))
     row = moved.agg(F.countDistinct("to").alias("n"), F.min("to").alias("low"), F.max("to").alias("high")).first()
