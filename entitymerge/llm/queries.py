@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitymerge.llm import bpe_tree, cap_filters, chosen_path, hilbert, language, licences, pseudonyms, repeats, spaced_seeds, token_spans
+from entitymerge.llm import (
+    alignment,
+    bpe_tree,
+    cap_filters,
+    chosen_path,
+    hilbert,
+    language,
+    licences,
+    negatives,
+    pseudonyms,
+    refinement,
+    repeats,
+    spaced_seeds,
+    token_spans,
+)
 from entitymerge.session import table_path
 
 SHARDS = 24
@@ -86,3 +100,25 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licences.scan(_table(spark, data_dir, "documents"))
+
+
+def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for white space, with a digest of every text."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", F.sha2(refinement.bare("text"), 256).alias("text_sha256"))
+    return refinement.exact_duplicates(documents, keep=["text_sha256"]).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector; every seventh has the label after its own, as a check against easy labels."""
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(_table(spark, data_dir, "embeddings").withColumn("label", shifted), F.col("vec_id") % 50 == 0)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual each link is in the corpus."""
+    aligned = alignment.align_tokens(
+        _table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    n = F.size("links").cast("long")
+    return alignment.weigh_links(
+        aligned.select("doc_id", "n_a", "n_b", n.alias("n_groups"), n.alias("n_links"), digest.alias("groups_sha256"), "links"))
