@@ -16,6 +16,7 @@ Without that promise a text is one word.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,8 +29,10 @@ from pyspark.sql import functions as F
 from entitymerge.llm.text_arrays import blocks, utf8
 from entitymerge.session import new_work_dir
 
-#: Bytes of text whose distinct words are aligned once, and words that are encoded in one call.
-BLOCK_BYTES, WORDS_AT_ONCE = 4 << 20, 8192
+#: Words that are encoded in one call.
+WORDS_AT_ONCE = 8192
+#: Distinct words whose alignment a task remembers before it starts afresh.
+REMEMBERED_WORDS = 300_000
 _SPACE = "▁"
 
 
@@ -62,6 +65,8 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.a = Tokenizer.from_str(definition)
         self.a.no_padding()
         self.a.no_truncation()
@@ -96,8 +101,12 @@ class Aligner:
         # The second tokenizer adds the space itself, so its spans start after it.
         second = [found.pieces for found in self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1)]
         b_n = np.array([len(pieces) for pieces in second])
-        found = np.array([x for pieces in second for p in pieces for x in (p.id, p.begin, p.end)], np.int64).reshape(-1, 3)
-        b, b_spans = found[:, 0], found[:, 1:] + np.repeat(at[:-1] + 1, b_n)[:, None]
+        b = np.array([p.id for pieces in second for p in pieces], np.int64)
+        b_last = np.array([p.end for pieces in second for p in pieces], np.int64)
+        # Spans follow each other without gaps.
+        b_first = np.append(0, b_last)[:-1]
+        b_first[(np.cumsum(b_n) - b_n)[b_n > 0]] = 0
+        b_spans = np.stack([b_first, b_last], axis=1) + np.repeat(at[:-1] + 1, b_n)[:, None]
 
         good = self._same_bytes(self.a_tokens, a, a_n, data, at) & self._same_bytes(self.b_tokens, b, b_n, data, at)
         in_a, in_b = np.repeat(good, a_n), np.repeat(good, b_n)
@@ -140,6 +149,25 @@ def _ends(spans: np.ndarray, sizes: np.ndarray, n: np.ndarray, starts: np.ndarra
     return np.where(inside, total - np.repeat(before - starts, n), spans[:, 1])
 
 
+class _Remembered:
+    """Aligned words, so that each distinct word of a task is encoded once."""
+
+    def __init__(self, aligner: Aligner):
+        self.aligner, self.words, self.found = aligner, pa.array([], pa.large_string()), None
+
+    def look_up(self, distinct: pa.Array) -> tuple[pa.Table, np.ndarray]:
+        """The table of all remembered words, and the row of each given word in it."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words, self.found = self.words[:0], None
+        new = distinct.filter(pc.is_null(pc.index_in(distinct, self.words)))
+        batches = [self.aligner.align(new.slice(k, WORDS_AT_ONCE)) for k in range(0, len(new), WORDS_AT_ONCE)]
+        if batches:
+            found = pa.Table.from_batches(batches)
+            self.found = (pa.concat_tables([self.found, found]) if self.found else found).combine_chunks()
+            self.words = pa.concat_arrays([self.words, new])
+        return self.found, pc.index_in(distinct, self.words).to_numpy()
+
+
 @lru_cache(maxsize=1)
 def _aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
@@ -164,15 +192,15 @@ def _word_starts(data: np.ndarray, at: np.ndarray, split: bool) -> np.ndarray:
 def _aligned(definition: str, model: bytes, kept: list[str]):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(definition, model)
+        remembered = _Remembered(aligner)
         for batch in batches:
             texts = pc.binary_join_element_wise(pa.scalar(" "), pc.fill_null(batch.column("_text"), ""), "")
-            for row, end, data, at in blocks(texts, BLOCK_BYTES):
+            for row, end, data, at in blocks(texts):
                 starts = _word_starts(data, at, aligner.splits_at_spaces)
                 words = pa.LargeStringArray.from_buffers(
                     len(starts), pa.py_buffer(np.append(starts, at[-1])), pa.py_buffer(np.ascontiguousarray(data))).dictionary_encode()
-                distinct, codes = words.dictionary, words.indices.to_numpy()
-                found = pa.Table.from_batches(
-                    [aligner.align(distinct.slice(k, WORDS_AT_ONCE)) for k in range(0, len(distinct), WORDS_AT_ONCE)]).combine_chunks()
+                found, at_word = remembered.look_up(words.dictionary)
+                codes = at_word[words.indices.to_numpy()]
                 n_a, n_b = (found[c].to_numpy()[codes] for c in ("n_a", "n_b"))
                 of_text = np.append(np.searchsorted(starts, at[:-1]), len(starts))
                 good = (np.add.reduceat(n_a < 0, of_text[:-1], dtype=np.int64) == 0) & (np.diff(at) > 1)

@@ -12,6 +12,8 @@ of them it spares less work, and the results stay the same.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ SHARES = 1024
 
 def bare(text: str | Column) -> Column:
     """The text without white space; null becomes empty."""
-    return F.translate(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
+    return reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), WHITE_SPACE, F.coalesce(text, F.lit("")))
 
 
 def _word(key: str) -> Column:

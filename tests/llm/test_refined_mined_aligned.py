@@ -114,3 +114,5 @@ def test_token_alignment(spark):
     weighed = {r.doc_id: (r.n_best, r.count_sum) for r in alignment.weigh_links(aligned.select("doc_id", "links")).collect()}
     assert weighed == {k: (sum(count[p] == highest[p[1]] for p in w[3]), sum(count[p] for p in w[3])) for k, w in want.items()}
     assert alignment.weigh_links(aligned.where("false")).count() == 0
+    nothing = alignment.align_tokens(docs.where("doc_id = 11"), *files).first()
+    assert (nothing.n_a, nothing.n_b, nothing.groups, nothing.links) == (0, 0, "", [])
