@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from entitymerge.llm.text_arrays import blocks, utf8
 from entitymerge.session import new_work_dir
 
-#: Words that are encoded in one call.
-WORDS_AT_ONCE = 8192
+#: Texts that are copied at once, and words that are encoded in one call.
+ROWS_AT_ONCE, WORDS_AT_ONCE = 500, 4096
 #: Distinct words whose alignment a task remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 120_000
 _SPACE = "▁"
 
 
@@ -193,7 +193,7 @@ def _aligned(definition: str, model: bytes, kept: list[str]):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(definition, model)
         remembered = _Remembered(aligner)
-        for batch in batches:
+        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
             texts = pc.binary_join_element_wise(pa.scalar(" "), pc.fill_null(batch.column("_text"), ""), "")
             for row, end, data, at in blocks(texts):
                 starts = _word_starts(data, at, aligner.splits_at_spaces)
