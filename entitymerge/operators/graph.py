@@ -1,6 +1,6 @@
-"""Connected components of the domain-phone graph.
+"""Connected components, of the domain-phone graph and of any edge list.
 
-Nodes are normalised domains and bare phone digit strings; every source row
+In the domain-phone graph, nodes are normalised domains and bare phone digit strings; every source row
 with both links its domain to its phone(s).  Components are found by
 alternating min-label propagation: each phone takes the smallest label of
 its domains, then each domain the smallest label of its phones, until no
@@ -40,17 +40,16 @@ def domain_phone_edges(listing: DataFrame, social: DataFrame, website: DataFrame
     return edges.where(F.col("domain").isNotNull() & F.col("phone").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+def connected_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Component label of every domain and every phone of a bipartite edge list.
 
     Returns ``(domain_labels, phone_labels)`` with columns ``(domain, label)``
-    and ``(phone, label)``.  Runs until no label changes; ``max_rounds`` only
-    guards against a non-terminating input and raises when reached.
+    and ``(phone, label)``.  Labels only ever shrink, so the rounds end.
     """
     checkpoint_dir(edges.sparkSession)
     edges = edges.checkpoint()
     labels = edges.select("domain").distinct().withColumn("label", F.col("domain")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         phone_labels = edges.join(labels, "domain").groupBy("phone").agg(F.min("label").alias("label"))
         proposed = edges.join(phone_labels, "phone").groupBy("domain").agg(F.min("label").alias("proposed"))
         stepped = labels.join(proposed, "domain", "left").select(
@@ -69,7 +68,32 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> tuple[Da
         if changed == 0:
             phone_labels = edges.join(labels, "domain").groupBy("phone").agg(F.min("label").alias("label"))
             return labels, phone_labels
-    raise RuntimeError(f"components did not converge within {max_rounds} rounds")
+
+
+def smallest_connected(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """The smallest node that every node of an edge list is connected to.
+
+    Returns ``node`` and ``smallest`` for each node but the smallest of its
+    group.  Each round links the larger neighbours of every node to its
+    smallest one, and then the smaller ones likewise, until every group is a
+    star around its smallest node.  Rounds grow with the logarithm of the
+    longest path.  Edges are checkpointed each round, so a lost executor
+    costs one round.  Self-links and repeated edges do no harm.
+    """
+    checkpoint_dir(edges.sparkSession)
+    stars = edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("smallest")).where("node != smallest").distinct().checkpoint()
+    seen = None
+    while True:
+        both = stars.union(stars.select("smallest", "node"))
+        lowest = both.groupBy("node").agg(F.min("smallest").alias("low")).withColumn("low", F.least("node", "low"))
+        up = both.where("smallest > node").join(lowest, "node").select(F.col("smallest").alias("node"), F.col("low").alias("smallest")).distinct()
+        lowest = up.groupBy("node").agg(F.min("smallest").alias("low"))
+        down = up.join(lowest, "node").where("smallest != low").select(F.col("smallest").alias("node"), F.col("low").alias("smallest"))
+        stars = down.union(lowest).distinct().checkpoint()
+        state = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "smallest").cast("decimal(20,0)"))).first()
+        if state == seen:
+            return stars
+        seen = state
 
 
 def entity_components(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:

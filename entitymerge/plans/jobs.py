@@ -13,7 +13,21 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from entitymerge.operators import changes, dimensions, duplicates, enrich, graph, linkage, matching, merge, profiling, quality, sketches
+from entitymerge.operators import (
+    changes,
+    dimensions,
+    duplicates,
+    enrich,
+    graph,
+    history,
+    linkage,
+    master,
+    matching,
+    merge,
+    profiling,
+    quality,
+    sketches,
+)
 from entitymerge.session import new_work_dir
 from entitymerge.sinks.writers import write_table
 from entitymerge.sources.schemas import LISTING, SOCIAL, WEBSITE, bind_schema, read_source, read_sources, read_table
@@ -370,3 +384,31 @@ def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged records after normalising the sources' link keys."""
     return merge.normalized_golden_records(*read_sources(spark, data_dir))
+
+
+def company_master(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One row per company, over all source records that share two of name, domain and phone.
+
+    Also written: which company each source record belongs to
+    (``record_companies``), and the records that lack two identifiers
+    (``unidentified_records``).
+    """
+    out = output_dir or new_work_dir(spark, "company-master")
+    mapped, left_out = master.assign_companies(changes.base_records(*read_sources(spark, data_dir)))
+    write_table(mapped, f"{out}/record_companies")
+    write_table(left_out, f"{out}/unidentified_records")
+    return master.company_master(spark.read.schema(mapped.schema).parquet(f"{out}/record_companies"))
+
+
+def golden_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every version of each merged record as the change feed is applied, with the time that it was valid.
+
+    Changes that arrived more than a day late are taken in by a second
+    update, which corrects the versions that the first one wrote.
+    """
+    out = output_dir or new_work_dir(spark, "golden-history")
+    feed = read_table(spark, data_dir, "record_changes")
+    late = F.coalesce(F.col("arrived_at") > F.col("observed_at") + F.expr("INTERVAL 1 DAY"), F.lit(False))
+    for delivery in (feed.where(~late), feed.where(late)):
+        history.update_history(spark, delivery, out)
+    return history.read_history(spark, out)

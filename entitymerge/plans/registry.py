@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from entitymerge.plans import jobs, landing, merge_job, sql
+from entitymerge.plans import jobs, land_folder, landing, merge_job, sql
 from entitymerge.streaming import changes
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -95,4 +95,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "field_provenance": jobs.field_provenance,
         "link_key_coverage": jobs.link_key_coverage,
         "city_name_variants": jobs.city_name_variants,
+        "company_master": jobs.company_master,
+        "golden_history": jobs.golden_history,
+        "land_folder": land_folder.land_deliveries,
 }
