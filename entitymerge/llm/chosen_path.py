@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from entitymerge.llm.components import class_members, classes, link_summary, links_in_groups
 from entitymerge.llm.text_arrays import blocks, mix, shingle_hashes, word_hashes
+from entitymerge.session import checkpoint_dir
 
 TOKENS, DEPTH = 64, 3
 _random = np.random.default_rng(5)
@@ -155,9 +156,10 @@ def similar_documents(
     without a key.  Equal texts are compared once and all count.  Keys are
     unique integers.
     """
+    checkpoint_dir(documents.sparkSession)
     docs = documents.select(F.col(key).cast("long").alias("id"), "text")
     reduced = docs.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-        _tokens(width), "id long, same long, n_words long, tokens binary").persist()
+        _tokens(width), "id long, same long, n_words long, tokens binary").checkpoint()
     copies = reduced.groupBy("same", "n_words").agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.min_by("tokens", "id").alias("tokens"))
     distinct = copies.select(F.col("first").alias("id"), "tokens")

@@ -127,7 +127,8 @@ def classes(edges: DataFrame, a: str = "id", b: str = "other") -> DataFrame:
 
 def link_summary(links: DataFrame) -> DataFrame:
     """From the rows of ``links_in_groups``: ``id``, ``n_links`` and ``class`` (smallest id reachable by links)."""
-    links = links.persist()
+    checkpoint_dir(links.sparkSession)
+    links = links.checkpoint()
     found = classes(links)
     counts = links.groupBy("id").agg(F.sum("links").alias("n_links"))
     return counts.join(found, F.col("id") == F.col("node"), "left").select("id", "n_links", F.coalesce("class", "id").alias("class"))

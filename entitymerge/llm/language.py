@@ -158,25 +158,21 @@ def identify(documents: DataFrame, model: LanguageModel, *, keep: Sequence[str]
     ``und`` and 0.  Ties go to the first language in alphabetical order.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    kept = list(keep)
-    rows = documents.select(*kept, *(["text"] if "text" not in kept else []))
-    place = rows.columns.index("text")
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(texts: pa.Array) -> pa.Array:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], dtype=object)
-        for batch in batches:
-            texts = batch.column(place)
-            best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-            if model.languages:
-                for row, end, data, at in blocks(texts):
-                    bits = code_lengths(model, data, at)
-                    best[row:end] = bits.argmin(axis=1)
-                    score[row:end] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-            letters = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False))
-            best[~letters], score[~letters] = len(names) - 1, 0
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[: len(kept)], pa.array(names[best], pa.string()), pa.array(score)], [*kept, "lang_pred", "score"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[: len(kept)])
-    return rows.mapInArrow(predict, f"{fields}, lang_pred string, score double")
+        best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
+        if model.languages:
+            for row, end, data, at in blocks(texts):
+                bits = code_lengths(model, data, at)
+                best[row:end] = bits.argmin(axis=1)
+                score[row:end] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+        letters = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False))
+        best[~letters], score[~letters] = len(names) - 1, 0
+        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "score"])
+
+    # Only texts go to Python and only predictions come back.
+    found = F.arrow_udf(predict, "lang_pred string, score double")(F.col("text"))
+    return documents.select(*[F.col(c).alias(f"_keep{i}") for i, c in enumerate(keep)], found.alias("_found")).select(
+        *[F.col(f"_keep{i}").alias(c) for i, c in enumerate(keep)], "_found.lang_pred", "_found.score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from entitymerge.llm import (
 from entitymerge.session import table_path
 
 SHARDS = 24
-#: Session setting with the secret of the pseudonyms; the default only keeps equal values linked.
+#: Session setting with the secret of the pseudonyms, which keeps them the same from run to run.
 KEY_SETTING = "entitymerge.pseudonym.key"
 
 
@@ -38,6 +39,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret that the session names, or a new one that nobody learns and that only this run uses."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
+
+
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents in 24 shards of equal counts, near each other in size, language and source."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
@@ -93,8 +99,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with personal numbers, dates, addresses and secrets replaced."""
-    key = spark.conf.get(KEY_SETTING, "unset")
-    return pseudonyms.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+    return pseudonyms.pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), pseudonym_key(spark))
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from entitymerge.llm.text_arrays import blocks, mix, word_hashes
+from entitymerge.session import checkpoint_dir
 
 #: By number of words: masks of which one fits wherever up to a fifth of so many words are replaced.
 MASKS = {
@@ -34,6 +35,8 @@ MASKS = {
 }
 #: Bits of the table that screens documents; this bounds what is broadcast to 2 MB.
 SCREEN_BITS = 1 << 24
+#: Keys of matched documents that are broadcast at most; beyond, texts are shuffled to them.
+BROADCAST_KEYS = 500_000
 
 
 def masks_for(n_words: int, share: float) -> tuple[str, ...]:
@@ -60,9 +63,9 @@ def _seeds(words: np.ndarray, at: np.ndarray, mask: str) -> tuple[np.ndarray, np
     return mix(total[place]), place
 
 
-def _benchmark_seeds(window: int, share: float):
+def _benchmark_seeds(window: int, share: float, min_words: int):
     """Seeds of each item by the masks for its length."""
-    by_size = [(), *(masks_for(n, share) for n in range(1, window + 1))]
+    by_size = [(), *(masks_for(n, share) if n >= min(min_words, window) else () for n in range(1, window + 1))]
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,11 +137,13 @@ def _longest_overlap(window: int, share: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row in batch.to_pylist():
-                doc, item = np.array(row["words"], np.int64), np.array(row["item_words"], np.int64)
+            for k in range(len(batch)):
+                row = {c: batch.column(c)[k] for c in ("document", "item", "shifts", "words", "item_words")}
+                # Views of the batch: a long text never becomes a list of Python numbers.
+                doc, item = (row[c].values.to_numpy() for c in ("words", "item_words"))
                 size = min(window, len(item))
                 passages = []
-                for shift in row["shifts"]:
+                for shift in row["shifts"].as_py():
                     first, end = max(0, -shift), min(len(item), len(doc) - shift)
                     if end - first < size:
                         continue
@@ -150,7 +155,7 @@ def _longest_overlap(window: int, share: float):
                         passages.append((-int(same[a:b].sum()), a + first + shift, b - a))
                 if passages:
                     n_same, first_word, n_words = min(passages)
-                    rows.append((row["document"], row["item"], first_word, n_words, -n_same))
+                    rows.append((row["document"].as_py(), row["item"].as_py(), first_word, n_words, -n_same))
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], batch.schema.field("document").type), pa.array(columns[1], batch.schema.field("item").type),
@@ -162,33 +167,39 @@ def _longest_overlap(window: int, share: float):
 
 def contaminated_passages(
     documents: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", item_key: str = "item_id",
-    window: int = 20, share: float = 0.8, screen_bits: int = SCREEN_BITS,
+    window: int = 20, share: float = 0.8, min_words: int = 1, screen_bits: int = SCREEN_BITS,
 ) -> DataFrame:
     """Passages of ``benchmark`` that stand in ``documents``, up to replaced words.
 
     Both tables have a ``text``.  A passage counts if in some run of
     ``window`` aligned words (the whole item, if shorter) at least ``share``
     are equal, wherever the others stand.  ``share`` must be above 0.  Case
-    and punctuation do not count.
+    and punctuation do not count.  Items of fewer than ``min_words`` words are
+    left out: a word or two stand in many documents by chance.
 
     Returns one row per document and item: ``key``, ``item_key``,
     ``first_word`` (from 0), ``n_words`` and ``n_same`` of the best passage.
     Null and empty texts match nothing.  Keys must be unique.
     """
     spark = documents.sparkSession
+    checkpoint_dir(spark)
     docs = documents.select(F.col(key).alias("document"), "text").where("text IS NOT NULL")
     items = benchmark.select(F.col(item_key).alias("item"), "text").where("text IS NOT NULL")
     kind, item_kind = docs.schema[0].dataType.simpleString(), items.schema[0].dataType.simpleString()
     item_words = items.mapInArrow(_hash_words, f"item {item_kind}, item_words array<long>")
     # At most ``window`` numbers; documents are not searched by masks that no item needs.
-    sizes = [r["n"] for r in item_words.select(F.least(F.size("item_words"), F.lit(window)).alias("n")).where("n > 0").distinct().collect()]
+    sizes = [r["n"] for r in item_words.select(F.least(F.size("item_words"), F.lit(window)).alias("n")).where(
+        F.col("n") >= min(min_words, window)).where("n > 0").distinct().collect()]
     masks = sorted({mask for n in sizes for mask in masks_for(n, share)})
-    seeds = items.mapInArrow(_benchmark_seeds(window, share), f"item {item_kind}, seed long, item_word long")
+    seeds = items.mapInArrow(_benchmark_seeds(window, share, min_words), f"item {item_kind}, seed long, item_word long")
     table = spark.sparkContext.broadcast(_bit_table(seeds, screen_bits))
     found = docs.mapInArrow(_screened(masks, table, screen_bits), f"document {kind}, seed long, word long")
-    alignments = found.join(seeds, "seed").select("document", "item", (F.col("word") - F.col("item_word")).alias("shift")).distinct()
+    alignments = found.join(seeds, "seed").select("document", "item", (F.col("word") - F.col("item_word")).alias("shift")).distinct().checkpoint()
     pairs = alignments.groupBy("document", "item").agg(F.collect_list("shift").alias("shifts"))
-    words = docs.join(alignments.select("document").distinct(), "document", "left_semi").mapInArrow(
+    matched = alignments.select("document").distinct()
+    if matched.count() <= BROADCAST_KEYS:
+        matched = F.broadcast(matched)
+    words = docs.join(matched, "document", "left_semi").mapInArrow(
         _hash_words, f"item {kind}, item_words array<long>").toDF("document", "words")
     compared = pairs.join(item_words, "item").join(words, "document").mapInArrow(
         _longest_overlap(window, share), f"document {kind}, item {item_kind}, first_word long, n_words long, n_same long")
