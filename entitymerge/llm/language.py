@@ -103,13 +103,15 @@ def train(
     grams = (
         labelled.where(chosen).select("text", "lang")
         .mapInArrow(_counts(order), "lang string, gram long, n long")
-        .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+        .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().combine_chunks()
     )
-    return compile_model(grams["lang"].to_numpy(), grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.int64), order, n_classes)
+    lang = grams["lang"].combine_chunks().dictionary_encode()
+    names = np.array(lang.dictionary.to_pylist(), object)
+    return compile_model(names, lang.indices.to_numpy(), grams["gram"].to_numpy(), grams["n"].to_numpy(), order, n_classes)
 
 
-def compile_model(lang: np.ndarray, gram: np.ndarray, n: np.ndarray, order: int, n_classes: int) -> LanguageModel:
-    """Turn counted byte runs of ``order + 1`` bytes into the table of code lengths."""
+def compile_model(names: np.ndarray, lang: np.ndarray, gram: np.ndarray, n: np.ndarray, order: int, n_classes: int) -> LanguageModel:
+    """Turn counted byte runs of ``order + 1`` bytes into the table of code lengths; ``lang`` holds places in ``names``."""
     by_byte = np.bincount(gram & 255, weights=n, minlength=256) if len(gram) else np.zeros(256)
     by_byte[32] = 0
     common = [b for b in np.argsort(-by_byte, kind="stable")[: n_classes - 2] if by_byte[b] > 0]
@@ -120,12 +122,13 @@ def compile_model(lang: np.ndarray, gram: np.ndarray, n: np.ndarray, order: int,
     code = np.zeros(len(gram), np.int64)
     for back in range(order, -1, -1):
         code = code * n_classes + folded[(gram >> (8 * back)) & 255]
-    languages = sorted(set(lang))
+    languages = sorted(names)
     bits = np.zeros((n_classes ** (order + 1), len(languages)), np.float32)
     for column, name in enumerate(languages):
-        own = lang == name
-        full = np.bincount(code[own], weights=n[own], minlength=n_classes ** (order + 1))
-        p = np.full((1, n_classes), 1 / n_classes)
+        own = names[lang] == name if len(lang) else np.zeros(0, bool)
+        # Single precision: the table is the largest thing that the driver holds.
+        full = np.bincount(code[own], weights=n[own], minlength=n_classes ** (order + 1)).astype(np.float32)
+        p = np.full((1, n_classes), 1 / n_classes, np.float32)
         for length in range(order + 1):
             seen = full.reshape(-1, n_classes**length, n_classes).sum(axis=0)
             p = np.tile(p, (len(seen) // len(p), 1))  # a context's shorter one is its last bytes

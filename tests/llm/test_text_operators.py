@@ -47,7 +47,7 @@ def test_code_lengths_are_those_of_probabilities():
     import numpy as np
 
     gram = np.array([32 << 16 | 97 << 8 | 98, 97 << 16 | 98 << 8 | 97, 98 << 16 | 97 << 8 | 97])
-    model = language.compile_model(np.array(["x"] * 3, object), gram, np.array([3, 2, 1]), 2, 6)
+    model = language.compile_model(np.array(["x"], object), np.zeros(3, int), gram, np.array([3, 2, 1]), 2, 6)
     chances = np.exp2(-model.bits[:, 0].astype(float)).reshape(-1, 6).sum(axis=1)
     assert np.allclose(chances, 1, atol=1e-4)
 
