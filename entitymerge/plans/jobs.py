@@ -27,6 +27,7 @@ from entitymerge.operators import (
     profiling,
     quality,
     sketches,
+    trust,
 )
 from entitymerge.session import new_work_dir
 from entitymerge.sinks.writers import write_table
@@ -412,3 +413,14 @@ def golden_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     for delivery in (feed.where(~late), feed.where(late)):
         history.update_history(spark, delivery, out)
     return history.read_history(spark, out)
+
+
+def source_trust(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How credible each reported value is, from how far the sources confirm each other; each source's trust is written too."""
+    out = output_dir or new_work_dir(spark, "source-trust")
+    values = trust.values_with_sources(changes.base_records(*read_sources(spark, data_dir)))
+    write_table(values, f"{out}/claims")
+    values = spark.read.schema(values.schema).parquet(f"{out}/claims")
+    found = trust.settle(values)
+    write_table(spark.createDataFrame(list(found.items()), "source string, trust double"), f"{out}/trust")
+    return trust.beliefs(values, found)

@@ -97,5 +97,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "city_name_variants": jobs.city_name_variants,
         "company_master": jobs.company_master,
         "golden_history": jobs.golden_history,
+        "source_trust": jobs.source_trust,
         "land_folder": land_folder.land_deliveries,
 }
