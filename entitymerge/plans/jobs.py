@@ -28,6 +28,7 @@ from entitymerge.operators import (
     quality,
     sketches,
     trust,
+    unlabelled,
 )
 from entitymerge.session import new_work_dir
 from entitymerge.sinks.writers import write_table
@@ -424,3 +425,15 @@ def source_trust(spark: SparkSession, data_dir: str, output_dir: str | None = No
     found = trust.settle(values)
     write_table(spark.createDataFrame(list(found.items()), "source string, trust double"), f"{out}/trust")
     return trust.beliefs(values, found)
+
+
+def unlabelled_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Chance that both records of a pair describe the same business, learned without labels; the match weights are written too."""
+    out = output_dir or new_work_dir(spark, "unlabelled-match")
+    sides = [f"{side}_{f}" for side in ("left", "right") for f in unlabelled.FIELDS]
+    levels = unlabelled.with_levels(read_table(spark, data_dir, "pair_labels").select("pair_id", *sides))
+    write_table(levels, f"{out}/levels")
+    levels = spark.read.schema(levels.schema).parquet(f"{out}/levels")
+    weights, share = unlabelled.match_weights(spark, levels)
+    write_table(weights, f"{out}/weights")
+    return unlabelled.score_pairs(levels, weights, share).select("pair_id", "p_same")

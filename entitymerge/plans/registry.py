@@ -98,5 +98,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "company_master": jobs.company_master,
         "golden_history": jobs.golden_history,
         "source_trust": jobs.source_trust,
+        "unlabelled_match": jobs.unlabelled_match,
         "land_folder": land_folder.land_deliveries,
 }
