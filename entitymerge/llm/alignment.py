@@ -32,7 +32,9 @@ from entitymerge.session import new_work_dir
 #: Texts that are copied at once, and words that are encoded in one call.
 ROWS_AT_ONCE, WORDS_AT_ONCE = 500, 4096
 #: Distinct words whose alignment a task remembers before it starts afresh.
-REMEMBERED_WORDS = 120_000
+REMEMBERED_WORDS = 80_000
+#: Bytes of links that a task collects before it writes them.
+BLOCK_BYTES = 8 << 20
 _SPACE = "▁"
 
 
@@ -189,11 +191,16 @@ def _word_starts(data: np.ndarray, at: np.ndarray, split: bool) -> np.ndarray:
     return np.flatnonzero(first)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, so that what is made of them stays small."""
+    return (batch.slice(k, ROWS_AT_ONCE) for batch in batches for k in range(0, len(batch), ROWS_AT_ONCE))
+
+
 def _aligned(definition: str, model: bytes, kept: list[str]):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(definition, model)
         remembered = _Remembered(aligner)
-        for batch in (b.slice(k, ROWS_AT_ONCE) for b in batches for k in range(0, len(b), ROWS_AT_ONCE)):
+        for batch in _parts(batches):
             texts = pc.binary_join_element_wise(pa.scalar(" "), pc.fill_null(batch.column("_text"), ""), "")
             for row, end, data, at in blocks(texts):
                 starts = _word_starts(data, at, aligner.splits_at_spaces)
@@ -239,7 +246,7 @@ def align_tokens(documents: DataFrame, byte_level_json: str, piece_model: str, *
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         pair, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n.astype(np.int64))], ["pair", "n"])
 
@@ -247,7 +254,7 @@ def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _looked_up(shared, kept: list[str]):
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts, is_best = shared.value
-        for batch in batches:
+        for batch in _parts(batches):
             links = batch.column(batch.num_columns - 1)
             ends = links.offsets.to_numpy() - links.offsets[0].as_py()
             at = np.searchsorted(pairs, links.flatten().to_numpy())
@@ -271,7 +278,7 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
     """
     spark = aligned.sparkSession
     path = new_work_dir(spark, "alignment")
-    aligned.write.parquet(path)
+    aligned.write.option("parquet.block.size", BLOCK_BYTES).parquet(path)
     rows = spark.read.schema(aligned.schema).parquet(path)
     table = rows.select("links").mapInArrow(_pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().sort_by("pair")
     pairs, counts = table["pair"].to_numpy(), table["n"].to_numpy()
