@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 #: Joined rows of one key from which it is dealt over several tasks.
 DEFAULT_HOT_ROWS = 1_000_000
+#: Column that says how many rows a row stands for, in tables that are only counted.
+ROWS = "__rows"
 _NULL_PARTS = 997
 _HOW = {"inner", "left", "full"}
 
@@ -39,10 +41,11 @@ def _hot_keys(left: DataFrame, left_on: list[str], right: DataFrame, right_on: l
     """Keys that produce ``hot_rows`` rows, with the parts of each side and whether both have it."""
     names = [f"__k{i}" for i in range(len(left_on))]
 
-    def keys(df: DataFrame, on: list[str], is_left: int) -> DataFrame:
-        return df.select(*[F.col(c).alias(n) for c, n in zip(on, names)], F.lit(is_left).alias("__l"), F.lit(1 - is_left).alias("__r"))
+    def keys(df: DataFrame, on: list[str], is_left: bool) -> DataFrame:
+        sides = (_rows(df), F.lit(0)) if is_left else (F.lit(0), _rows(df))
+        return df.select(*[F.col(c).alias(n) for c, n in zip(on, names)], *[n.cast("long").alias(s) for n, s in zip(sides, ("__l", "__r"))])
 
-    counts = keys(left, left_on, 1).unionByName(keys(right, right_on, 0)).where(_all([F.col(n).isNotNull() for n in names])).groupBy(
+    counts = keys(left, left_on, True).unionByName(keys(right, right_on, False)).where(_all([F.col(n).isNotNull() for n in names])).groupBy(
         *names).agg(F.sum("__l").alias("__l"), F.sum("__r").alias("__r"))
     side = math.isqrt(hot_rows)
     parts = [F.greatest(F.lit(1), F.ceil(F.col(c) / side)).cast("int").alias(n) for c, n in (("__l", "__nl"), ("__r", "__nr"))]
@@ -50,6 +53,23 @@ def _hot_keys(left: DataFrame, left_on: list[str], right: DataFrame, right_on: l
     return counts.where(made >= hot_rows).select(*names, *parts, ((F.col("__l") > 0) & (F.col("__r") > 0)).alias("__both"))
 
 
+def _rows(df: DataFrame) -> Column:
+    return F.col(ROWS) if ROWS in df.columns else F.lit(1)
+
+
+def rows_after_join(left: DataFrame, left_on: list[str], right: DataFrame, right_on: list[str], by: list[str]) -> DataFrame:
+    """How many rows the rows of ``left`` become in a left or full join, for each value of its columns ``by``.
+
+    Both sides are reduced to counts before they meet, so this costs far less
+    than the join.  The result can stand in for the joined table where the
+    next join counts its keys.
+    """
+    ours = left.groupBy(*dict.fromkeys([*left_on, *by])).agg(F.sum(_rows(left)).alias("__ours"))
+    theirs = right.groupBy(*[F.col(c).alias(f"__m{i}") for i, c in enumerate(right_on)]).agg(F.sum(_rows(right)).alias("__theirs"))
+    met = ours.join(theirs, _all([F.col(c) == F.col(f"__m{i}") for i, c in enumerate(left_on)]), "left")
+    return met.groupBy(*by).agg(F.sum(F.col("__ours") * F.coalesce("__theirs", F.lit(1))).alias(ROWS))
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -59,13 +79,15 @@ def skew_join(
     *,
     hot_rows: int | None = None,
     left_keys_from: DataFrame | None = None,
+    right_keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join on ``left_on[i] = right_on[i]``; the result equals the plain join.
 
     Column names of the two inputs must be disjoint.  NULL never matches.
-    ``how`` is ``inner``, ``left`` or ``full``.  ``left_keys_from`` can name a
-    cheaper DataFrame that stands in for ``left`` when keys are counted; for a
-    full join it must have exactly the keys of ``left``.
+    ``how`` is ``inner``, ``left`` or ``full``.  ``left_keys_from`` and
+    ``right_keys_from`` can name DataFrames that stand in for the sides when
+    keys are counted, with a column :data:`ROWS` if a row stands for several;
+    for a full join they must have exactly the keys of their sides.
     """
     if how not in _HOW:
         raise ValueError(f"unsupported join type {how!r}")
@@ -75,7 +97,8 @@ def skew_join(
     if clash:
         raise ValueError(f"join inputs share column names: {sorted(clash)}")
     hot_rows = hot_rows or int(left.sparkSession.conf.get("entitymerge.skew.hotKeyRows", str(DEFAULT_HOT_ROWS)))
-    hot = _hot_keys(left if left_keys_from is None else left_keys_from, left_on, right, right_on, hot_rows)
+    hot = _hot_keys(
+        left if left_keys_from is None else left_keys_from, left_on, right if right_keys_from is None else right_keys_from, right_on, hot_rows)
 
     def dealt(df: DataFrame, on: list[str], s: str) -> DataFrame:
         own, other = ("__nl", "__nr") if s == "l" else ("__nr", "__nl")

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from entitymerge.operators.joins import skew_join
+from entitymerge.operators.joins import ROWS, rows_after_join, skew_join
 from entitymerge.sources.schemas import LISTING, SOCIAL, WEBSITE, SourceSpec
 
 PREFIX = {"listing": "g_", "social": "f_", "website": "w_"}
@@ -31,12 +31,18 @@ CANDIDATE_COLUMNS = (
 )
 
 
-def prefixed(df: DataFrame, spec: SourceSpec, columns: list[str] | None = None, dedup: bool = False) -> DataFrame:
+#: Copies of one source row that a task repeats at most for each row that it joins.
+PIECE_COPIES = 100
+
+
+def prefixed(df: DataFrame, spec: SourceSpec, columns: list[str] | None = None, dedup: bool = False, pieces: bool = False) -> DataFrame:
     """Rename a source's columns with its prefix and add its presence flag.
 
     ``columns`` limits the projection; ``dedup`` keeps one copy of repeated
     projected rows, which is valid whenever the consumer's output is
     distinct and removes the fan-out that copies would cause in the joins.
+    With ``pieces``, a row of many copies becomes several rows that share them,
+    so that consumers who repeat rows can do so in several tasks.
     """
     p = PREFIX[spec.name]
     cols = columns if columns is not None else list(spec.columns)
@@ -45,6 +51,10 @@ def prefixed(df: DataFrame, spec: SourceSpec, columns: list[str] | None = None,
         # Keep one row per distinct projection with its number of copies, so
         # consumers can still weigh rows by how often they occurred.
         out = out.groupBy(*out.columns).agg(F.count(F.lit(1)).alias(p + "copies"))
+    if pieces:
+        last = F.floor((F.col(p + "copies") - 1) / PIECE_COPIES)
+        out = out.withColumn(p + "piece", F.explode(F.sequence(F.lit(0).cast("long"), last))).withColumn(
+            p + "copies", F.least(F.lit(PIECE_COPIES), F.col(p + "copies") - F.col(p + "piece") * PIECE_COPIES))
     return out.withColumn(p + "present", F.lit(True))
 
 
@@ -67,6 +77,7 @@ def link_wide(
     *,
     columns: dict[str, list[str]] | None = None,
     dedup: bool = False,
+    pieces: bool = False,
     name_filter: bool = True,
 ) -> DataFrame:
     """Full linkage of listing, social and website in prefixed form.
@@ -77,22 +88,16 @@ def link_wide(
     are kept when at least one source names the company.
     """
     cols = columns or {}
-    g = prefixed(listing, LISTING, cols.get("listing"), dedup)
-    f = prefixed(social, SOCIAL, cols.get("social"), dedup)
-    w = prefixed(website, WEBSITE, cols.get("website"), dedup)
-    gf = skew_join(
-        g, f,
-        [_g("domain"), _g("country_code"), _g("country_name"), _g("city")],
-        [_f("domain"), _f("country_code"), _f("country_name"), _f("city")],
-        "full",
-    )
+    g, f, w = (
+        prefixed(df, spec, cols.get(spec.name), dedup or pieces, pieces) for df, spec in ((listing, LISTING), (social, SOCIAL), (website, WEBSITE)))
+    # Rows that are repeated in the end count as often as they occur.
+    n_g, n_f, n_w = (df.withColumn(ROWS, F.col(p + "copies")) if pieces else df for df, p in ((g, "g_"), (f, "f_"), (w, "w_")))
+    first = [[p + c for c in ("domain", "country_code", "country_name", "city")] for p in ("g_", "f_")]
+    second = [_g("domain"), _g("country_name"), _g("city")]
+    gf = skew_join(g, f, *first, "full", left_keys_from=n_g, right_keys_from=n_f)
     gfw = skew_join(
-        gf, w,
-        [_g("domain"), _g("country_name"), _g("city")],
-        [_w("root_domain"), _w("main_country"), _w("main_city")],
-        "full",
-        left_keys_from=g,
-    )
+        gf, w, second, [_w("root_domain"), _w("main_country"), _w("main_city")], "full",
+        left_keys_from=rows_after_join(n_g, first[0], n_f, first[1], second), right_keys_from=n_w)
     if name_filter:
         gfw = gfw.where(F.col(_g("name")).isNotNull() | F.col(_f("name")).isNotNull() | F.col(_w("legal_name")).isNotNull())
     return gfw
@@ -135,7 +140,8 @@ def candidate_projection() -> list[Column]:
 
 def link_candidates(listing: DataFrame, social: DataFrame, website: DataFrame, *, with_presence: bool = False) -> DataFrame:
     """Side-by-side candidate rows, one per joined combination, repeats kept."""
-    wide = link_wide(listing, social, website)
+    # Equal rows meet once and are repeated afterwards.
+    wide = link_wide(listing, social, website, columns=CANDIDATE_INPUT_COLUMNS, pieces=True)
     extra = []
     if with_presence:
         extra = [
@@ -143,9 +149,22 @@ def link_candidates(listing: DataFrame, social: DataFrame, website: DataFrame, *
             F.coalesce(F.col("f_present"), F.lit(False)).alias("f_present"),
             F.coalesce(F.col("w_present"), F.lit(False)).alias("w_present"),
         ]
-    return wide.select(*candidate_projection(), *extra)
+    rows = wide.select(*candidate_projection(), *extra, _weight().alias("_weight"))
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_weight")))).drop("_weight", "_copy")
+
+
+def _weight() -> Column:
+    """How many rows of the plain joins a row of collapsed sources stands for."""
+    return F.coalesce(F.col("g_copies"), F.lit(1)) * F.coalesce(F.col("f_copies"), F.lit(1)) * F.coalesce(F.col("w_copies"), F.lit(1))
 
 
+# Columns that candidates show of each source.
+CANDIDATE_INPUT_COLUMNS = {
+    "listing": ["domain", "address", "category", "city", "country_code", "country_name", "name", "phone", "phone_country_code", "region_name"],
+    "social": ["domain", "address", "categories", "city", "country_code", "country_name", "name", "phone", "region_code", "region_name", "zip_code"],
+    "website": ["root_domain", "legal_name", "main_city", "main_country", "main_region", "phone", "s_category"],
+}
+
 # Columns the merged-record rules read from each source.
 GOLDEN_INPUT_COLUMNS = {
     "listing": ["domain", "country_code", "country_name", "city", "name", "region_name", "address", "phone", "category"],
@@ -168,10 +187,7 @@ def weighted_candidates(listing: DataFrame, social: DataFrame, website: DataFram
         for c in spec.columns:
             if p + c not in cols:
                 wide = wide.withColumn(p + c, F.lit(None).cast("string"))
-    weight = (
-        F.coalesce(F.col("g_copies"), F.lit(1)) * F.coalesce(F.col("f_copies"), F.lit(1)) * F.coalesce(F.col("w_copies"), F.lit(1))
-    )
-    return wide.select(*candidate_projection(), weight.alias("weight"))
+    return wide.select(*candidate_projection(), _weight().alias("weight"))
 
 
 def domains(listing: DataFrame, social: DataFrame, website: DataFrame) -> DataFrame:
@@ -221,5 +237,8 @@ def strict_link(listing: DataFrame, social: DataFrame, website: DataFrame) -> Da
         [_g("domain"), _g("region_name"), _g("country_name"), _g("city")],
         [_w("root_domain"), _w("main_region"), _w("main_country"), _w("main_city")],
         "left",
-        left_keys_from=g,
+        left_keys_from=rows_after_join(
+            g, [_g("domain"), _g("region_code"), _g("country_code"), _g("city")],
+            f, [_f("domain"), _f("region_code"), _f("country_code"), _f("city")],
+            [_g("domain"), _g("region_name"), _g("country_name"), _g("city")]),
     )
