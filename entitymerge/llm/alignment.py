@@ -32,7 +32,7 @@ from entitymerge.session import new_work_dir
 #: Texts that are copied at once, and words that are encoded in one call.
 ROWS_AT_ONCE, WORDS_AT_ONCE = 500, 4096
 #: Distinct words whose alignment a task remembers before it starts afresh.
-REMEMBERED_WORDS = 80_000
+REMEMBERED_WORDS = 250_000
 #: Bytes of links that a task collects before it writes them.
 BLOCK_BYTES = 8 << 20
 _SPACE = "▁"
