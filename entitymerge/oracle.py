@@ -9,7 +9,7 @@ gathers them so tests and tools can iterate over them.
 
 from __future__ import annotations
 
-from entitymerge.operators import changes, dimensions, enrich, merge, profiling, quality
+from entitymerge.operators import aliases, changes, dimensions, enrich, merge, profiling, quality
 from entitymerge.streaming import changes as stream_changes
 
 _GOLDEN = merge.GOLDEN_RECORDS_SQL
@@ -46,6 +46,7 @@ REFERENCE_SQL: dict[str, str] = {
     "fill_country_codes": enrich.FILL_COUNTRY_CODES_SQL,
     "fill_region_codes": enrich.FILL_REGION_CODES_SQL,
     "frequent_address": enrich.FREQUENT_ADDRESS_SQL,
+    "address_aliases": aliases.ADDRESS_ALIASES_SQL,
     "phone_links": enrich.PHONE_LINKS_SQL,
     "alias_canonicalize": enrich.alias_canonicalize_sql(_GOLDEN),
     "category_rollup": enrich.category_rollup_sql(_GOLDEN),

@@ -8,12 +8,14 @@ others) and returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from entitymerge.operators import (
+    aliases,
     changes,
     dimensions,
     duplicates,
@@ -24,8 +26,10 @@ from entitymerge.operators import (
     master,
     matching,
     merge,
+    misspelt,
     profiling,
     quality,
+    rules,
     sketches,
     trust,
     unlabelled,
@@ -437,3 +441,32 @@ def unlabelled_match(spark: SparkSession, data_dir: str, output_dir: str | None
     weights, share = unlabelled.match_weights(spark, levels)
     write_table(weights, f"{out}/weights")
     return unlabelled.score_pairs(levels, weights, share).select("pair_id", "p_same")
+
+
+def address_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of social addresses with the words that stand for them in listing addresses, such as street types."""
+    listing, social, _ = read_sources(spark, data_dir)
+    return aliases.address_aliases(listing, social)
+
+
+def missed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of different sources that match but stay unlinked, because their domain or city is spelt differently."""
+    return misspelt.missed_links(changes.base_records(*read_sources(spark, data_dir)))
+
+
+def column_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which columns determine which others in each source; the values that break a rule are written to ``broken_values``."""
+    out = output_dir or new_work_dir(spark, "column-rules")
+    counts = []
+    for spec, source in zip((LISTING, SOCIAL, WEBSITE), read_sources(spark, data_dir)):
+        write_table(source.distinct(), f"{out}/rows/{spec.tag}")
+        rows = spark.read.schema(source.schema).parquet(f"{out}/rows/{spec.tag}")
+        found = rules.check_rules(rows, rules.find_rules(rows))
+        write_table(found, f"{out}/value_counts/{spec.tag}")
+        counts.append((spec.tag, spark.read.schema(found.schema).parquet(f"{out}/value_counts/{spec.tag}")))
+
+    def of_all(report) -> DataFrame:
+        return reduce(DataFrame.unionByName, [report(found).select(F.lit(tag).alias("source"), "*") for tag, found in counts])
+
+    write_table(of_all(rules.broken_values), f"{out}/broken_values")
+    return of_all(rules.rule_report)

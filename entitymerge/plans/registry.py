@@ -99,5 +99,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "golden_history": jobs.golden_history,
         "source_trust": jobs.source_trust,
         "unlabelled_match": jobs.unlabelled_match,
+        "address_aliases": jobs.address_aliases,
+        "missed_links": jobs.missed_links,
+        "column_rules": jobs.column_rules,
         "land_folder": land_folder.land_deliveries,
 }
