@@ -35,6 +35,7 @@ from entitymerge.operators import (
     unlabelled,
 )
 from entitymerge.session import new_work_dir
+from entitymerge.sinks.warehouse import load_warehouse, read_warehouse
 from entitymerge.sinks.writers import write_table
 from entitymerge.sources.schemas import LISTING, SOCIAL, WEBSITE, bind_schema, read_source, read_sources, read_table
 
@@ -470,3 +471,13 @@ def column_rules(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     write_table(of_all(rules.broken_values), f"{out}/broken_values")
     return of_all(rules.rule_report)
+
+
+def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the merged records into a star schema, load them again after the change feed, and return the facts with their members."""
+    out = output_dir or new_work_dir(spark, "warehouse")
+    for number, merged in enumerate((golden_records, incremental_golden_records)):
+        records = merged(spark, data_dir)
+        write_table(records, f"{out}/loads/{number}")  # each load reads its records several times
+        load_warehouse(spark.read.schema(records.schema).parquet(f"{out}/loads/{number}"), out)
+    return read_warehouse(spark, out)

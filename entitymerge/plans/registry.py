@@ -102,5 +102,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         "address_aliases": jobs.address_aliases,
         "missed_links": jobs.missed_links,
         "column_rules": jobs.column_rules,
+        "warehouse_load": jobs.warehouse_load,
         "land_folder": land_folder.land_deliveries,
 }
