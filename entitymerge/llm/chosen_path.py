@@ -89,11 +89,28 @@ def _leaves(runs: int, threshold: float):
                 part = batch.slice(start, 500)
                 tokens = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint32).reshape(-1, TOKENS)
                 row, node = leaves(tokens, runs, threshold)
+                order = np.lexsort((node, row))  # each leaf once for every row
+                row, node = row[order], node[order]
+                new = np.r_[True, (row[1:] != row[:-1]) | (node[1:] != node[:-1])][:len(row)]
+                row, node = row[new], node[new]
                 yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), part.column(0).take(pa.array(row))], ["group", "id"])
 
     return split
 
 
+def different_groups(members: DataFrame) -> DataFrame:
+    """``members`` without groups of one row, and of groups with the same rows only one.
+
+    Near copies meet again in many leaves.  Groups are told apart by their
+    size and two 64-bit hashes over their rows.
+    """
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = members.join(sizes.select("group"), "group", "left_semi").checkpoint()
+    rows = [F.bit_xor(F.xxhash64("id", F.lit(i))).alias(f"rows_{i}") for i in (1, 2)]
+    first = shared.groupBy("group").agg(F.count(F.lit(1)).alias("n"), *rows).groupBy("n", "rows_1", "rows_2").agg(F.min("group").alias("group"))
+    return shared.join(first.select("group"), "group", "left_semi")
+
+
 def _short_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tokens = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, TOKENS).astype(np.uint8)
@@ -104,7 +121,12 @@ def _short_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _similar_short(least: float):
     def similar(a: pa.Array, b: pa.Array) -> np.ndarray:
         x, y = (np.frombuffer(b"".join(v.to_pylist()), np.uint8).reshape(-1, TOKENS) for v in (a, b))
-        return (x[:, None, :] == y[None, :, :]).sum(axis=2) >= least * TOKENS
+        if len(a) * len(b) < 1000:
+            return np.count_nonzero(x[:, None, :] == y[None, :, :], axis=2) >= least * TOKENS
+        common = np.zeros((len(a), len(b)), np.uint8)
+        for ours, theirs in zip(x.T.copy(), y.T.copy()):  # one token at a time, which keeps the table of pairs small
+            common += ours[:, None] == theirs[None, :]
+        return common >= least * TOKENS
 
     return similar
 
@@ -164,9 +186,9 @@ def similar_documents(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"), F.min_by("tokens", "id").alias("tokens"))
     distinct = copies.select(F.col("first").alias("id"), "tokens")
 
-    met = distinct.mapInArrow(_leaves(runs_for(recall), threshold), "group long, id long").distinct()
+    met = distinct.mapInArrow(_leaves(runs_for(recall), threshold), "group long, id long").checkpoint()
     short = distinct.mapInArrow(_short_forms, "id long, weight long, payload binary")
-    loose = classes(links_in_groups(met, short, _similar_short(threshold - 0.2), tile_rows=512))
+    loose = classes(links_in_groups(different_groups(met), short, _similar_short(threshold - 0.2), tile_rows=512))
     members = class_members(loose)
     weights = copies.select(F.col("first").alias("id"), F.col("copies").alias("weight")).join(members.select("id"), "id", "left_semi")
     sets = docs.join(weights, "id").select("id", "text", "weight").mapInArrow(_shingle_sets(width), "id long, weight long, payload array<long>")

@@ -6,6 +6,7 @@ tile by tile, and classes are found by joins and grouped minimums.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,9 +25,9 @@ Similar = Callable[[pa.Array, pa.Array], np.ndarray]
 
 def _forest(linked: np.ndarray) -> np.ndarray:
     """For each node of a symmetric relation, the first node that it is connected to."""
-    label = np.arange(len(linked))
+    label = np.arange(len(linked), dtype=np.int32)
     while True:
-        low = np.where(linked, label[None, :], len(label)).min(axis=1, initial=len(label))
+        low = np.where(linked, label[None, :], np.int32(len(label))).min(axis=1, initial=len(label))
         new = np.minimum(label, low)
         new = np.minimum(new, new[new])
         if (new == label).all():
@@ -37,41 +38,41 @@ def _forest(linked: np.ndarray) -> np.ndarray:
 def _tiles(similar: Similar):
     """Compare the rows of each tile; rows of a tile follow each other in the input."""
 
-    def links(tile: pa.Table) -> pa.RecordBatch | None:
-        tile = tile.combine_chunks()
-        ids = tile.column("id").to_numpy()
-        payload = tile.column("payload").combine_chunks()
-        payload = payload.chunk(0) if isinstance(payload, pa.ChunkedArray) else payload
-        weight = tile.column("weight").to_numpy()
-        upper = tile.column("block").to_numpy() == tile.column("high")[0].as_py()
-        one_block = tile.column("low")[0].as_py() == tile.column("high")[0].as_py()
+    def links(ids: np.ndarray, weight: np.ndarray, upper: np.ndarray, one_block: bool, payload: pa.Array) -> list[np.ndarray] | None:
         a = np.arange(len(ids)) if one_block else np.flatnonzero(~upper)
         b = a if one_block else np.flatnonzero(upper)
         if not len(a) or not len(b) or len(ids) < 2:
             return None
-        found = similar(payload.take(pa.array(a)), payload.take(pa.array(b)))
-        linked = np.zeros((len(ids), len(ids)), bool)
-        linked[np.ix_(a, b)] = found
-        linked |= linked.T
+        if one_block:
+            linked = similar(payload, payload)
+        else:
+            linked = np.zeros((len(ids), len(ids)), bool)
+            linked[np.ix_(a, b)] = similar(payload.take(pa.array(a)), payload.take(pa.array(b)))
+        linked = linked | linked.T
         np.fill_diagonal(linked, False)
         n = linked @ weight
         some = np.flatnonzero(n)
-        root = _forest(linked)
-        return pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[root[some]]), pa.array(n[some])], ["id", "other", "links"])
+        return [ids[some], ids[_forest(linked)[some]], n[some]] if len(some) else None
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if rest is None else pa.concat_tables([rest, table])
-            keys = np.stack([table.column(c).to_numpy() for c in ("group", "low", "high")])
-            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
-            for start, end in zip(cuts, cuts[1:]):
-                if (found := links(table.slice(start, end - start))) is not None:
-                    yield found
-            rest = table.slice(cuts[-1])
-        if rest is not None and len(rest) and (found := links(rest)) is not None:
-            yield found
+        for batch in itertools.chain(batches, [None]):  # the end settles the last tile
+            if batch is not None:
+                table = pa.Table.from_batches([batch])
+                rest = table if rest is None else pa.concat_tables([rest, table])
+            if rest is None or not len(rest):
+                continue
+            group, low, high, block, ids, weight = (rest.column(c).to_numpy() for c in ("group", "low", "high", "block", "id", "weight"))
+            keys = np.stack([group, low, high])
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), *([len(rest)] if batch is None else [])]
+            if len(cuts) > 1:
+                payload = rest.column("payload").slice(0, cuts[-1]).combine_chunks()
+                payload = pa.concat_arrays(payload.chunks) if isinstance(payload, pa.ChunkedArray) else payload
+                upper = block == high
+                found = [links(ids[s:e], weight[s:e], upper[s:e], low[s] == high[s], payload.slice(s, e - s)) for s, e in zip(cuts, cuts[1:])]
+                if found := [f for f in found if f]:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["id", "other", "links"])
+                rest = rest.slice(cuts[-1])
 
     return compare
 

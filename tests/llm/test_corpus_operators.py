@@ -99,3 +99,9 @@ def test_hilbert_shards(spark):
     assert len(got) == 1001 and sizes["size"].max() - sizes["size"].min() <= 1
     assert (sizes["nunique"] == sizes["size"]).all() and (sizes["max"] + 1 == sizes["size"]).all()
     assert hilbert.hilbert_shards(docs.where("false"), "doc_id", ["size", "source"], 7).count() == 0
+
+
+def test_groups_with_the_same_rows_are_compared_once(spark):
+    members = spark.createDataFrame([(g, i) for g, ids in ((1, "ab"), (2, "ab"), (3, "abc"), (4, "ac"), (5, "a"), (6, "abc")) for i in map(ord, ids)], "group long, id long")
+    assert sorted(tuple(r) for r in chosen_path.different_groups(members).collect()) == [
+        (1, 97), (1, 98), (3, 97), (3, 98), (3, 99), (4, 97), (4, 99)]
