@@ -122,3 +122,12 @@ def test_rules_of_two_columns(spark):
         (["0", "0"], "1", "0", 1)]
     assert rules.find_rules(table.where("false")) == []
     assert rules.rule_report(rules.check_rules(table.where("false"), [])).count() == 0
+
+
+def test_columns_with_too_many_values_are_not_counted(spark, monkeypatch):
+    # Made-up rows: a and b say the same, k is different everywhere.
+    table = spark.createDataFrame([(i % 2, f"{i % 2}", f"{i}") for i in range(40)], "a int, b string, k string")
+    asked, count = [], rules._hashed_counts
+    monkeypatch.setattr(rules, "_hashed_counts", lambda cells, wanted: asked.extend((x, a) for x, to in wanted.items() for a in to) or count(cells, wanted))
+    assert rules.find_rules(table) == [(("a",), "b"), (("b",), "a")]
+    assert (("a",), "b") in asked and not {(("a",), "k"), (("b",), "k"), (("a", "b"), "k")} & set(asked)
