@@ -24,7 +24,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitymerge.llm.components import class_members, classes, link_summary, links_in_groups
+from entitymerge.llm.components import class_members, connected_in_groups, link_summary, links_in_groups
 
 PARTS, WORDS, CODES = 3, 24, 12
 #: Least score of a vector with a direction, in standard deviations over random directions.
@@ -126,7 +126,7 @@ def near_duplicates(vectors: DataFrame, *, key: str = "vec_id", vector: str = "e
 
     met = distinct.mapInArrow(_filters, "group long, id long")
     short = distinct.mapInArrow(_short_forms, "id long, weight long, payload binary")
-    loose = classes(links_in_groups(met, short, _similar_short(least - 0.03), tile_rows=512))
+    loose = connected_in_groups(met, short, _similar_short(least - 0.03))
     exact = copies.select(F.col("first").alias("id"), F.col("copies").alias("weight"), F.col("_v").alias("payload"))
     links = link_summary(links_in_groups(class_members(loose), exact, _similar(least)))
 

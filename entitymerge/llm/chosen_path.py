@@ -24,7 +24,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from entitymerge.llm.components import class_members, classes, link_summary, links_in_groups
+from entitymerge.llm.components import class_members, connected_in_groups, link_summary, links_in_groups
 from entitymerge.llm.text_arrays import blocks, mix, shingle_hashes, word_hashes
 from entitymerge.session import checkpoint_dir
 
@@ -151,12 +151,17 @@ def _similar_sets(least: float):
         values, number = np.unique(np.concatenate([v.flatten().to_numpy() for v in (a, b)]), return_inverse=True)
         owner = [np.repeat(np.arange(len(n)), n) for n in sizes]
         number = np.split(number, [len(owner[0])])
+        # Only shingles of both sides can be common.
+        shared = np.logical_and(*[np.bincount(n, minlength=len(values)) > (a is b) for n in number])
+        owner = [own[shared[n]] for own, n in zip(owner, number)]
+        number = [(np.cumsum(shared) - 1)[n[shared[n]]] for n in number]
+        width = int(shared.sum())
         common = np.zeros((len(a), len(b)), np.float32)
-        for low in range(0, len(values), 8192):
+        for low in range(0, width, 2048):
             sides = []
             for own, n, size in zip(owner, number, sizes):
-                here = (n >= low) & (n < low + 8192)
-                side = np.zeros((len(size), min(8192, len(values) - low)), np.float32)
+                here = (n >= low) & (n < low + 2048)
+                side = np.zeros((len(size), min(2048, width - low)), np.float32)
                 side[own[here], n[here] - low] = 1
                 sides.append(side)
             common += sides[0] @ sides[1].T
@@ -188,9 +193,10 @@ def similar_documents(
 
     met = distinct.mapInArrow(_leaves(runs_for(recall), threshold), "group long, id long").checkpoint()
     short = distinct.mapInArrow(_short_forms, "id long, weight long, payload binary")
-    loose = classes(links_in_groups(different_groups(met), short, _similar_short(threshold - 0.2), tile_rows=512))
-    members = class_members(loose)
-    weights = copies.select(F.col("first").alias("id"), F.col("copies").alias("weight")).join(members.select("id"), "id", "left_semi")
+    loose = connected_in_groups(different_groups(met), short, _similar_short(threshold - 0.2))
+    sized = copies.select(F.col("first").alias("id"), F.col("copies").alias("weight"), F.col("n_words").alias("size"))
+    members = class_members(loose).join(sized.select("id", "size"), "id").checkpoint()
+    weights = sized.select("id", "weight").join(members.select("id"), "id", "left_semi")
     sets = docs.join(weights, "id").select("id", "text", "weight").mapInArrow(_shingle_sets(width), "id long, weight long, payload array<long>")
     links = link_summary(links_in_groups(members, sets, _similar_sets(threshold)))
 

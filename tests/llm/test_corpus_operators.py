@@ -105,3 +105,33 @@ def test_groups_with_the_same_rows_are_compared_once(spark):
     members = spark.createDataFrame([(g, i) for g, ids in ((1, "ab"), (2, "ab"), (3, "abc"), (4, "ac"), (5, "a"), (6, "abc")) for i in map(ord, ids)], "group long, id long")
     assert sorted(tuple(r) for r in chosen_path.different_groups(members).collect()) == [
         (1, 97), (1, 98), (3, 97), (3, 98), (3, 99), (4, 97), (4, 99)]
+
+
+@pytest.mark.parametrize("copies", [500, 1000])
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, copies):
+    # Numbers are linked if they differ by up to 40: 0 to 30 are near copies, 60 hangs on to 30, and 200 is alone.
+    value = {i: i % 31 for i in range(copies)} | {copies: 60, copies + 1: 200}
+    rows = spark.createDataFrame([(i, 1, v) for i, v in value.items()], "id long, weight long, payload long")
+    members = spark.createDataFrame([(g, i) for g in range(3) for i in value] + [(7, copies + 1), (7, copies + 2)], "group long, id long")
+    rows = rows.union(spark.createDataFrame([(copies + 2, 1, 201)], rows.schema))
+    dealt = []
+    compared = components._compared
+    monkeypatch.setattr(components, "_compared", lambda d, *args: dealt.append(d) or compared(d, *args))
+
+    def similar(a, b):
+        return np.abs(a.to_numpy()[:, None] - b.to_numpy()[None, :]) <= 40
+
+    found = components.connected_in_groups(members, rows, similar, tile_rows=20).collect()
+    assert {r["node"]: r["class"] for r in found} == {i: 0 for i in range(1, copies + 1)} | {copies + 2: copies + 1}
+    assert sum(d.groupBy().sum("partners").first()[0] for d in dealt) < 12 * copies  # all pairs of blocks: 3 * copies * copies / 20
+
+
+def test_links_of_sets_dealt_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(components, "TILE_SIZE", 60)
+    random.seed(4)
+    sets = [sorted(random.sample(range(14), 10)) for _ in range(50)]
+    rows = spark.createDataFrame([(i, 1, s) for i, s in enumerate(sets)], "id long, weight long, payload array<long>")
+    members = spark.createDataFrame([(1, i, 10) for i in range(50)], "group long, id long, size long")
+    links = components.links_in_groups(members, rows, chosen_path._similar_sets(0.6)).groupBy("id").sum("links").collect()
+    near = [sum(len({*a} & {*b}) >= 0.6 * len({*a} | {*b}) for b in sets) - 1 for a in sets]
+    assert dict(map(tuple, links)) == {i: n for i, n in enumerate(near) if n}
