@@ -56,11 +56,17 @@ def assign_companies(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     checkpoint_dir(records.sparkSession)
     rows = identified(records).checkpoint()
-    linked = rows.where(F.size("_nodes") > 1).select("_nodes").distinct()
-    edges = linked.select(F.col("_nodes")[0].alias("a"), F.explode(F.slice("_nodes", 2, 2)).alias("b"))
-    classes = smallest_connected(edges, "a", "b")
-    with_node = rows.where(F.size("_nodes") > 0).withColumn("_node", F.col("_nodes")[0]).drop("_nodes")
-    mapped = with_node.join(classes, F.col("_node") == F.col("node"), "left").withColumn("company_id", F.coalesce("smallest", "_node"))
+    # As bytes, nodes take half the room of their digits, and sort alike.
+    linked = rows.where(F.size("_nodes") > 1).select(F.transform("_nodes", F.unhex).alias("nodes")).distinct()
+    ends = linked.select(F.array_min("nodes").alias("low"), F.explode("nodes").alias("node"))
+    # Most nodes belong to one record, or to records with the same smallest node.
+    # Only smallest nodes that another node ties together are searched for connections.
+    lowest = ends.groupBy("node").agg(F.min("low").alias("lowest")).checkpoint()
+    tied = ends.join(lowest, "node").where("low != lowest").select("low", "lowest")
+    found = smallest_connected(tied, "low", "lowest").withColumnRenamed("node", "lowest")
+    classes = lowest.join(found, "lowest", "left").select("node", F.coalesce("smallest", "lowest").alias("smallest"))
+    with_node = rows.where(F.size("_nodes") > 0).withColumn("_node", F.unhex(F.col("_nodes")[0])).drop("_nodes")
+    mapped = with_node.join(classes, F.col("_node") == F.col("node"), "left").withColumn("company_id", F.lower(F.hex(F.coalesce("smallest", "_node"))))
     return (
         mapped.select("company_id", *RECORD_COLUMNS, "copies", *IDENTIFIERS),
         rows.where(F.size("_nodes") == 0).select(*RECORD_COLUMNS, "copies"),

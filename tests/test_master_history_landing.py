@@ -75,6 +75,20 @@ def test_companies_join_over_long_chains(spark):
     assert master.company_master(master.assign_companies(records.where("false"))[0]).count() == 0
 
 
+def test_only_tied_companies_are_searched_for_connections(spark, monkeypatch):
+    # Made up: companies 0 to 29 have one record each.  The chain of the others shares two identifiers from record to record.
+    rows = [("GG", f"d{i}.example", None, None, f"Name {i}", f"+1555{i:06}") for i in range(30)]
+    rows += [("FB", f"e{(i + 2) // 3}.example", None, None, f"Chain {(i + 1) // 3}", f"+1666{i // 3:06}") for i in range(12)]
+    records = spark.createDataFrame(rows, "source string, domain string, country_name string, city string, name string, phone string")
+    searched = []
+    search = master.smallest_connected
+    monkeypatch.setattr(master, "smallest_connected", lambda edges, *ends: searched.append(edges) or search(edges, *ends))
+    mapped, _ = master.assign_companies(records)
+    companies = mapped.groupBy("source").agg(F.count_distinct("company_id").alias("n"), F.count("*").alias("rows")).collect()
+    assert {r.source: (r.n, r.rows) for r in companies} == {"GG": (30, 30), "FB": (1, 12)}
+    assert 0 < searched[0].count() <= 24
+
+
 def test_smallest_connected(spark):
     random.seed(3)
     pairs = [(random.randrange(300), random.randrange(300)) for _ in range(220)]
