@@ -143,7 +143,7 @@ def connected_in_groups(members: DataFrame, rows: DataFrame, similar: Similar, *
 
     found = classes(near)
     classed = large.select("id").distinct().join(found, F.col("id") == F.col("node"), "left").select("id", F.coalesce("class", "id").alias("class")).checkpoint()
-    met = large.join(classed, "id").groupBy("group", "class").agg(F.count(F.lit(1)).alias("n"))
+    met = large.join(classed, "id").groupBy("group", "class").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     largest = met.groupBy("group").agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = met.select("group", "class").join(largest.select("group", "largest"), "group").select("largest", "class").distinct()
     merged = pairs.join(classed, "class").select(F.col("largest").alias("group"), "id", (F.col("class") == F.col("largest")).alias("inside")).checkpoint()
