@@ -57,7 +57,8 @@ def load_warehouse(records: DataFrame, folder: str) -> None:
     """Load merged ``records`` into the star schema in ``folder``, which is created by the first load."""
     spark = records.sparkSession
     facts = records
-    for name, columns in DIMENSIONS.items():
+    # Companies are the most members; joined last, their facts already hold keys in place of the other values.
+    for name, columns in reversed(DIMENSIONS.items()):
         # An empty append creates the table for the first load and changes nothing later.
         spark.createDataFrame([], _schema(name)).write.mode("append").parquet(f"{folder}/{name}")
         _add_members(records, folder, name)
